@@ -536,3 +536,14 @@ def severity_study_state_variant(spark: SparkSession, folder: str) -> DataFrame:
     """The boosting variant: 26 features with state, boosted grid, boosted ablation."""
     from tabstudy.plans.jobs import state_variant_study
     return state_variant_study(Study(spark, folder))
+
+
+def severity_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the recorded circumstances predict severity: a depth-6 tree fitted on the
+    training reports, with rows, accuracy and weighted F1 per split."""
+    s = Study(spark, folder)
+    rows = _all_rows(s)
+    model = M.decision_tree(6, 2).fit(rows.where(F.col("split") == "train"))
+    counts = confusion(model.transform(rows).select("split", LABEL, "prediction"))
+    return (accuracy(counts).join(weighted_f1(counts), "split")
+            .select("split", F.col("n").alias("n_rows"), "accuracy", "weighted_f1"))
