@@ -1,6 +1,6 @@
 """Continuous ingestion of landed report files with Structured Streaming.
 
-The landing folder receives one Parquet file per landed CSV file, with the columns of
+The landing folder (searched recursively) receives one Parquet file per landed CSV file, with the columns of
 the landed-lines table (``line_id, file_name, line_no, ingested_at, line``).  A file
 arrives whole, so each micro-batch holds complete files: a file's header and its data
 lines are parsed together, by the same code as the batch ingest.
@@ -37,6 +37,7 @@ def start_ingest(spark: SparkSession, landing_dir: str, table_dir: str, quaranti
     """Start the ingest stream; with ``available_now`` it stops after the files present."""
     source = (spark.readStream.schema(LINES_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch)
+              .option("recursiveFileLookup", "true")
               .parquet(landing_dir))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
