@@ -29,35 +29,46 @@ def rare_class_rows(df: DataFrame, label: str = "Severity", common: Sequence[int
 
 def column_null_profile(df: DataFrame) -> DataFrame:
     """Per column: rows, nulls, NaNs (floating point), blank strings, null fraction and
-    distinct non-null values (NaN counted once, strings compared exactly)."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    distinct non-null values (NaN counted once, strings compared exactly).
+
+    Every cell becomes a (column, value) pair with the value as text (floating-point
+    zeros normalised, so 0.0 and -0.0 are one value, as in grouping), and one aggregation
+    over the pairs gives each column's counts per distinct value.  Map-side combining
+    keeps one row per distinct pair and task; a second, small aggregation sums per column.
+    """
+    cells = []
     for f in df.schema.fields:
         c = F.col(f.name)
         is_float = isinstance(f.dataType, (T.DoubleType, T.FloatType))
         is_text = isinstance(f.dataType, T.StringType)
-        aggs += [
-            F.count_if(c.isNull()).alias(f"{f.name}__null"),
-            (F.count_if(F.isnan(c)) if is_float else F.lit(0)).alias(f"{f.name}__nan"),
-            (F.count_if(c.rlike(r"^\s*$")) if is_text else F.lit(0)).alias(f"{f.name}__empty"),
-            F.count_distinct(c).alias(f"{f.name}__distinct"),
-        ]
-    wide = df.agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(
+        value = F.when(c == 0, F.lit(0.0)).otherwise(c).cast("string") if is_float else c.cast("string")
+        cells.append(F.struct(
             F.lit(f.name).alias("column_name"),
-            F.col(f"{f.name}__null").cast("bigint").alias("n_null"),
-            F.col(f"{f.name}__nan").cast("bigint").alias("n_nan"),
-            F.col(f"{f.name}__empty").cast("bigint").alias("n_empty"),
-            F.col(f"{f.name}__distinct").cast("bigint").alias("n_distinct"),
-        ) for f in df.schema.fields
-    ]))
-    out = wide.select(F.col("_rows").cast("bigint").alias("n_rows"), rows.alias("r"))
+            value.alias("value"),
+            (F.isnan(c) if is_float else F.lit(False)).alias("is_nan"),
+            (c.rlike(r"^\s*$") if is_text else F.lit(False)).alias("is_empty"),
+        ))
+    pairs = df.select(F.explode(F.array(*cells)).alias("p")).select("p.*")
+    per_value = pairs.groupBy("column_name", "value", "is_nan", "is_empty").agg(F.count(F.lit(1)).alias("n"))
+    per_column = per_value.groupBy("column_name").agg(
+        F.sum("n").cast("bigint").alias("n_rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("n_null"),
+        F.sum(F.when(F.col("is_nan"), F.col("n")).otherwise(0)).cast("bigint").alias("n_nan"),
+        F.sum(F.when(F.coalesce(F.col("is_empty"), F.lit(False)), F.col("n")).otherwise(0)).cast("bigint").alias("n_empty"),
+        F.count_if(F.col("value").isNotNull()).cast("bigint").alias("n_distinct"),
+    )
+    names = df.sparkSession.createDataFrame(
+        [(f.name, i) for i, f in enumerate(df.schema.fields)], "column_name string, _order int")
+    joined = F.broadcast(names).join(per_column, "column_name", "left")
+    counts = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+              for c in ("n_rows", "n_null", "n_nan", "n_empty", "n_distinct")}
+    out = joined.select("column_name", "_order", *counts.values())
     return out.select(
-        "r.column_name", "n_rows", "r.n_null", "r.n_nan", "r.n_empty",
+        "column_name", "n_rows", "n_null", "n_nan", "n_empty",
         F.when(F.col("n_rows") == 0, F.lit(None).cast("double"))
-        .otherwise((F.col("r.n_null") + F.col("r.n_nan")) / F.col("n_rows")).alias("null_fraction"),
-        "r.n_distinct",
-    )
+        .otherwise((F.col("n_null") + F.col("n_nan")) / F.col("n_rows")).alias("null_fraction"),
+        "n_distinct", "_order",
+    ).orderBy("_order").drop("_order")
 
 
 def row_loss_audit(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -101,9 +101,12 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
                  for i, name in enumerate(REPORT_NAMES)]
     headers = headers.select("_h_file", F.size("_header").alias("_n_header"), *positions)
 
-    data = base.where(F.col("line_no") > 1).join(
+    # Lines are split before the join: a filter on ``reason`` then stops at the join
+    # (it needs both sides) and reads the split fields, instead of being pushed below
+    # them with the split inlined into every condition.
+    data = base.where(F.col("line_no") > 1).withColumn("_fields", split_fields(F.col("line"))).join(
         headers, F.col("file_name") == F.col("_h_file"), "left"
-    ).withColumn("_fields", split_fields(F.col("line")))
+    )
 
     values = {
         name: F.when(F.col(f"_p_{i}") > 0, F.try_element_at(F.col("_fields"), F.col(f"_p_{i}")))

@@ -64,3 +64,16 @@ def test_cardinality_folds_case_and_spacing(spark):
     df = spark.createDataFrame([("Fair",), ("fair",), ("Light  Rain",), ("light rain ",), (None,)], "w string")
     r = category_cardinality(df, ["w"]).first()
     assert (r.n_distinct, r.n_distinct_folded, r.n_null, r.min_bins) == (4, 2, 1, 32)
+
+
+def test_null_profile_counts_and_empty_table(spark):
+    from tabstudy.operators.profile import column_null_profile
+    df = spark.createDataFrame([(1.0, " "), (float("nan"), None), (-0.0, "a"), (0.0, "a"), (None, "")],
+                               "x double, s string")
+    rows = {r.column_name: r for r in column_null_profile(df).collect()}
+    assert (rows["x"].n_null, rows["x"].n_nan, rows["x"].n_distinct) == (1, 1, 3)
+    assert (rows["s"].n_null, rows["s"].n_empty, rows["s"].n_distinct) == (1, 2, 3)
+    assert rows["x"].null_fraction == pytest.approx(0.4)
+    empty = column_null_profile(df.limit(0)).collect()
+    assert [r.column_name for r in empty] == ["x", "s"]
+    assert all(r.n_rows == 0 and r.null_fraction is None for r in empty)
