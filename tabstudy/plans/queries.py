@@ -23,7 +23,7 @@ from tabstudy.operators.categories import category_cardinality as cardinality, e
 from tabstudy.operators.versions import drop_exact_duplicates as dedupe, merge_report_redeliveries as merge
 from tabstudy.plans.study import Study
 from tabstudy.schema import (
-    CATEGORY_OUTPUTS, CONTINUOUS_FEATURES, FEATURES_25, ID, INGESTED_AT, LABEL, REPORT_NAMES,
+    CATEGORY_OUTPUTS, CONTINUOUS_FEATURES, FEATURES_25, ID, INGESTED_AT, LABEL, REPORT_NAMES, UNUSED_COLUMNS,
 )
 from tabstudy.session import fresh_dir
 from tabstudy.sources import landed_csv, model_io, schema_check, trial_io
@@ -66,23 +66,26 @@ def rare_class_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def duration_minutes_query(spark: SparkSession, folder: str) -> DataFrame:
     """Clearance duration in minutes of each current report."""
-    latest = Study(spark, folder).latest
+    latest = Study(spark, folder).latest_of(["Start_Time", "End_Time"])
     return latest.select(ID, "Start_Time", "End_Time", duration_minutes(latest).alias("Duration"))
 
 
 def label_rebase(spark: SparkSession, folder: str) -> DataFrame:
     """Severity shifted to start at 0; the job fails on a severity outside 1..4."""
-    return cleaning.rebase_label(Study(spark, folder).latest.select(ID, "Severity"))
+    return cleaning.rebase_label(Study(spark, folder).latest_of(["Severity"]).select(ID, "Severity"))
 
 
 def prune_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Current reports without the columns the study never uses."""
-    return cleaning.prune_columns(Study(spark, folder).latest)
+    s = Study(spark, folder)
+    kept = [c for c in s.reports.columns if c not in set(UNUSED_COLUMNS)]
+    return cleaning.prune_columns(s.latest_of(kept))
 
 
 def fill_defaults(spark: SparkSession, folder: str) -> DataFrame:
     """Zero-filled wind chill, wind speed and precipitation; empty weather text for null."""
-    filled = cleaning.fill_defaults(Study(spark, folder).latest)
+    filled = cleaning.fill_defaults(Study(spark, folder).latest_of(
+        ["Wind_Chill_F", "Wind_Speed_mph", "Precipitation_in", "Weather_Condition", "Temperature_F"]))
     return filled.select(ID, "Wind_Chill_F", "Wind_Speed_mph", "Precipitation_in", "Weather_Condition",
                          "Temperature_F")
 
@@ -110,7 +113,7 @@ def row_loss_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Current reports per severity and their share."""
-    return profile.class_distribution(Study(spark, folder).latest, "Severity")
+    return profile.class_distribution(Study(spark, folder).latest_of(["Severity"]), "Severity")
 
 
 def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,14 +136,14 @@ def index_categories(spark: SparkSession, folder: str) -> DataFrame:
 def encode_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Dictionary indexes of each current report's source, day/night and state."""
     s = Study(spark, folder)
-    out = encode(s.latest.select(ID, *CATEGORY_OUTPUTS), s.dictionary, CATEGORY_OUTPUTS, "skip", s.dictionary_size)
+    out = encode(s.latest_of(list(CATEGORY_OUTPUTS)), s.dictionary, CATEGORY_OUTPUTS, "skip", s.dictionary_size)
     return out.select(ID, "SourceId", "DaytimeId", "StateId")
 
 
 def category_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct values of the categorical columns and the tree bins they need."""
     cols = ["Source", "Sunrise_Sunset", "State", "Weather_Condition", "Wind_Direction"]
-    return cardinality(Study(spark, folder).latest, cols)
+    return cardinality(Study(spark, folder).latest_of(cols), cols)
 
 
 # -- features -----------------------------------------------------------------------------
@@ -170,7 +173,7 @@ def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenize_text(spark: SparkSession, folder: str) -> DataFrame:
     """Lower-cased words of each report's description and weather text."""
-    latest = Study(spark, folder).latest.select(ID, "Description", "Weather_Condition")
+    latest = Study(spark, folder).latest_of(["Description", "Weather_Condition"]).select(ID, "Description", "Weather_Condition")
     return text.tokenize(latest, {"Description": "desc_words", "Weather_Condition": "weather_words"}).select(
         ID, "desc_words", "weather_words")
 

@@ -19,7 +19,11 @@ from tabstudy.functions.metrics import accuracy, confusion_counts, weighted_f1
 from tabstudy.operators import cleaning, features as feat, models as M, tuning
 from tabstudy.operators.categories import index_categories, nominal
 from tabstudy.operators.versions import latest_report_versions
-from tabstudy.schema import CATEGORY_OUTPUTS, ID, LABEL
+from tabstudy.schema import CATEGORY_OUTPUTS, FEATURES_25, ID, INGESTED_AT, LABEL
+
+# Report columns the cleaned table is derived from.
+CLEAN_INPUTS = ["Severity", "Source", "Sunrise_Sunset", "State", "Start_Time", "End_Time"] + [
+    c for c in FEATURES_25 if c not in ("SourceId", "DaytimeId", "Duration")]
 from tabstudy.session import input_key, run_dir
 from tabstudy.sources import tables
 
@@ -67,11 +71,21 @@ class Study:
     def latest(self) -> DataFrame:
         return latest_report_versions(self.reports)
 
+    def latest_of(self, columns) -> DataFrame:
+        """The latest version of each report, carrying only ``columns``.
+
+        Which row is latest depends on the id and landing time alone, so projecting the
+        payload first returns the same rows while the scan reads only those columns (the
+        aggregate's struct would otherwise keep every column alive).
+        """
+        keep = [ID, INGESTED_AT] + [c for c in columns if c not in (ID, INGESTED_AT)]
+        return latest_report_versions(self.reports.select(*keep))
+
     # -- shared written tables --------------------------------------------------------
     @cached_property
     def dictionary(self) -> DataFrame:
         """Category dictionary of Source, Sunrise_Sunset and State over the current reports."""
-        return write_once(self.spark, index_categories(self.latest, list(CATEGORY_OUTPUTS)),
+        return write_once(self.spark, index_categories(self.latest_of(list(CATEGORY_OUTPUTS)), list(CATEGORY_OUTPUTS)),
                           f"{self.out_dir}/category_dictionary")
 
     @cached_property
@@ -85,7 +99,8 @@ class Study:
     def clean(self, with_state: bool = False) -> DataFrame:
         """The cleaned table (written once); ``with_state`` adds StateId."""
         name = "cleaned_with_state" if with_state else "cleaned"
-        df = cleaning.clean_reports(self.latest, self.dictionary, self.dictionary_size, with_state=with_state)
+        df = cleaning.clean_reports(self.latest_of(CLEAN_INPUTS), self.dictionary, self.dictionary_size,
+                                    with_state=with_state)
         return write_once(self.spark, df, f"{self.out_dir}/{name}")
 
     # -- model inputs -----------------------------------------------------------------
