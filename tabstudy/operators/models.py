@@ -117,35 +117,47 @@ def predictions(model, rows: DataFrame, keep: Sequence[str] = ("ID", "label"),
     return scored.select(*cols)
 
 
-def boosted_margins(model: OneVsRestModel, rows: DataFrame, rounds: Sequence[int],
+def boosted_margins(model: OneVsRestModel, rows: DataFrame, rounds: Sequence[int], scratch: str,
                     features_col: str = "features") -> DataFrame:
     """Predictions of the first ``r`` boosting rounds for each ``r`` in ``rounds``.
 
     A boosted model's round ``r`` depends only on rounds before it, so the model fitted
-    for the most rounds holds every shorter model as a prefix of its trees.  Each class's
-    margin after ``r`` rounds is the weighted sum of its first ``r`` tree outputs; the
-    class with the highest margin (the first on a tie) is the prediction, as in
-    one-vs-rest scoring.  Adds ``prediction_<r>`` columns.
+    for the most rounds holds every shorter model as a prefix of its trees.  One transform
+    per class gives every row the leaf it reaches in each tree; each tree's weighted leaf
+    values (read from the saved model, bounded by the model's size) turn those into the
+    trees' contributions, and the first ``r`` of them sum to the class margin after ``r``
+    rounds.  The class with the highest margin (the first on a tie) is the prediction, as
+    in one-vs-rest scoring.  Adds ``prediction_<r>`` columns.
     """
+    from tabstudy.sources.model_io import scan_tree_nodes
+
+    spark = rows.sparkSession
     out = rows
-    names: dict[tuple[int, int], str] = {}
-    weights: list[list[float]] = []
+    contributions = []
     for k, binary in enumerate(model.models):
-        w = list(binary.treeWeights)
-        weights.append(w)
-        for t, tree in enumerate(binary.trees[: max(rounds)]):
-            name = f"_tree_{k}_{t}"
-            tree = tree.copy().setFeaturesCol(features_col).setPredictionCol(name)
-            out = tree.transform(out)
-            names[(k, t)] = name
+        path = f"{scratch}/class_{k}"
+        binary.write().overwrite().save(path)
+        leaves = (scan_tree_nodes(spark, path).where(F.col("leftChild") < 0)
+                  .select("tree_id", "id", "prediction").collect())
+        per_tree: dict[int, list[tuple[int, float]]] = {}
+        for r in leaves:
+            per_tree.setdefault(int(r.tree_id), []).append((int(r.id), float(r.prediction)))
+        weights = list(binary.treeWeights)
+        table = F.array(*[
+            F.array(*[F.lit(weights[t] * v) for _, v in sorted(per_tree[t])]) for t in range(len(weights))
+        ])
+        leaf_col = f"_leaves_{k}"
+        scorer = (binary.copy().setFeaturesCol(features_col).setLeafCol(leaf_col)
+                  .setPredictionCol(f"_pred_{k}").setRawPredictionCol(f"_raw_{k}").setProbabilityCol(f"_prob_{k}"))
+        out = scorer.transform(out).drop(f"_pred_{k}", f"_raw_{k}", f"_prob_{k}")
+        contrib = f"_contrib_{k}"
+        out = out.withColumn(contrib, F.transform(
+            vector_to_array(leaf_col), lambda leaf, t: F.element_at(F.element_at(table, t + 1), leaf.cast("int") + 1)
+        )).drop(leaf_col)
+        contributions.append(contrib)
     margin_cols = []
     for r in rounds:
-        margins = []
-        for k in range(len(model.models)):
-            m = F.lit(0.0)
-            for t in range(min(r, len(weights[k]))):
-                m = m + F.lit(weights[k][t]) * F.col(names[(k, t)])
-            margins.append(m)
+        margins = [F.aggregate(F.slice(F.col(c), 1, r), F.lit(0.0), lambda acc, v: acc + v) for c in contributions]
         arr = F.array(*margins)
         best = (F.array_position(arr, F.array_max(arr)) - 1).cast("double")
         margin_cols.append(best.alias(f"prediction_{r}"))

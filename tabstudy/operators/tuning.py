@@ -29,6 +29,7 @@ from pyspark.sql.utils import AnalysisException
 from tabstudy.functions.metrics import scores_from_counts
 from tabstudy.operators import models as M
 from tabstudy.schema import TRIAL_SCHEMA
+from tabstudy.session import fresh_dir
 
 # The study's grids, in nested-loop order (first parameter outermost).
 TREE_GRID = [{"max_depth": d, "min_instances_per_node": m} for d in range(6, 10) for m in range(1, 7)]
@@ -97,7 +98,8 @@ def _boost_score(trials: list[tuple[int, dict]]):
     rounds = sorted({p["rounds"] for _, p in trials})
 
     def score(model, rows: DataFrame) -> DataFrame:
-        scored = M.boosted_margins(model, rows.select("split", "label", "features"), rounds)
+        scratch = fresh_dir(rows.sparkSession, "boosted_scoring")
+        scored = M.boosted_margins(model, rows.select("split", "label", "features"), rounds, scratch)
         per_trial = F.explode(F.array(*[
             F.struct(F.lit(i).alias("trial"), F.col(f"prediction_{p['rounds']}").alias("prediction"))
             for i, p in trials

@@ -90,12 +90,12 @@ def test_trial_table_round_trip_is_exact(spark, scratch):
     assert text[0].split("|")[:3] == ["family", "subset", "trial"] and len(text) == 3
 
 
-def test_boosted_prefixes_equal_separately_fitted_models(spark):
+def test_boosted_prefixes_equal_separately_fitted_models(spark, scratch):
     data = separable_rows(spark, n=300)
     train = data.where("split = 'train'")
     long = M.boosted_trees(3, 6, 0.3).fit(train)
     short = M.boosted_trees(3, 3, 0.3).fit(train)
-    pref = M.boosted_margins(long, data, [3, 6]).select("ID", "prediction_3", "prediction_6")
+    pref = M.boosted_margins(long, data, [3, 6], scratch).select("ID", "prediction_3", "prediction_6")
     a = short.transform(data).select("ID", F.col("prediction").alias("s"))
     b = long.transform(data).select("ID", F.col("prediction").alias("l"))
     joined = pref.join(a, "ID").join(b, "ID")
