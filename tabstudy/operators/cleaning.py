@@ -73,23 +73,26 @@ def clean_reports(
     with_state: bool = False,
     features: Sequence[str] = FEATURES_25,
     with_label: bool = True,
+    handle_invalid: str = "skip",
 ) -> DataFrame:
     """The cleaned table: id, label and the features, one row per current report.
 
     ``latest`` is one version per report and ``dictionary`` the category dictionary
     fitted on those same rows.  The label is Severity - 1 (a value outside 1..4 fails the
     job); Source and Sunrise_Sunset become SourceId and DaytimeId, and rows where either
-    is null are dropped; with ``with_state`` StateId is added too, null for a null State.
+    is null are dropped (``handle_invalid='error'`` fails the job instead); with
+    ``with_state`` StateId is added too, null for a null State under ``skip``.
     Duration is in minutes; three weather readings are zero-filled; other features keep
     nulls and NaN.  Without ``with_label`` (scoring new reports) no label is derived.
     """
     df = latest.withColumn(LABEL, checked_shift().cast("double")) if with_label else latest
     df = df.withColumn("Duration", duration_minutes(latest))
     required = {k: v for k, v in CATEGORY_OUTPUTS.items() if k != "State"}
-    df = encode_categories(df, dictionary, required, handle_invalid="skip", dictionary_size=dictionary_size)
+    df = encode_categories(df, dictionary, required, handle_invalid=handle_invalid, dictionary_size=dictionary_size)
     out_features = list(features)
     if with_state:
-        df = encode_categories(df, dictionary, {"State": "StateId"}, handle_invalid="keep",
+        df = encode_categories(df, dictionary, {"State": "StateId"},
+                               handle_invalid="keep" if handle_invalid == "skip" else handle_invalid,
                                dictionary_size=dictionary_size)
         if "StateId" not in out_features:
             out_features.append("StateId")

@@ -171,3 +171,33 @@ def _summary(families: DataFrame, ablation: DataFrame) -> DataFrame:
     b = ablation.select(F.lit("ablation").alias("part"), F.col("subset").alias("name"), "trial", "params",
                         "test_accuracy", "test_f1")
     return a.unionByName(b)
+
+
+def run_preset(spark: SparkSession, folder: str, preset, out_dir: str | None = None) -> DataFrame:
+    """Run one variant of the study (see ``plans.presets``) end to end.
+
+    Cleans with the preset's invalid-category policy, explores clusters over its k range,
+    tunes its tree, ensemble and perceptron grids, ablates its subsets with its learner and
+    explains the best tree.  Returns (part, name, trial, params, test scores) rows.
+    """
+    s = Study(spark, folder, out_dir=out_dir, handle_invalid=preset.handle_invalid)
+    cols = s.groups.features() + (["StateId"] if preset.with_state else [])
+    subset = "all_with_state" if preset.with_state else "all"
+    rows = feat.assemble_features(s.clean(preset.with_state), cols).select(ID, "cluster_features")
+    explore_clusters(spark, rows, preset.kmeans_ks).write.mode("overwrite").parquet(f"{s.out_dir}/{preset.name}/clusters")
+    results = [s.tune("decision_tree", subset, preset.tree_grid, cols),
+               s.tune(preset.ensemble_family, subset, preset.ensemble_grid, cols),
+               s.tune("mlp", subset, None, cols)]
+    for res in results:
+        trial_io.write_trials(res.trials, f"{s.out_dir}/{preset.name}/trial_tables/{res.family}")
+    families = compare(s, results)
+    summary = []
+    for sub in preset.ablation_subsets:
+        res = s.tune(preset.ablation_family, sub, preset.tree_grid if preset.ablation_family == "decision_tree"
+                     else preset.ensemble_grid)
+        names = [f.name for f in res.trials.schema.fields]
+        best = next(dict(zip(names, r)) for r in res.rows if r[names.index("is_best")])
+        summary.append((sub, best["trial"], best["params"], best["test_accuracy"], best["test_f1"],
+                        best["n_train"], best["n_test"]))
+    ablation = spark.createDataFrame(summary, SUMMARY_SCHEMA)
+    return _summary(families, ablation)

@@ -9,6 +9,8 @@ the folder are read back rather than recomputed, so the folder must belong to on
 
 from __future__ import annotations
 
+import hashlib
+import json
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,11 +50,12 @@ class Study:
     """The severity study over the tables in ``folder``, writing to ``out_dir``."""
 
     def __init__(self, spark: SparkSession, folder: str, out_dir: str | None = None,
-                 parallelism: int = 4):
+                 parallelism: int = 4, handle_invalid: str = "skip"):
         self.spark = spark
         self.folder = folder
         self.out_dir = out_dir or run_dir(spark, "study", input_key(folder))
         self.parallelism = parallelism
+        self.handle_invalid = handle_invalid
 
     # -- inputs -----------------------------------------------------------------------
     @cached_property
@@ -98,9 +101,10 @@ class Study:
 
     def clean(self, with_state: bool = False) -> DataFrame:
         """The cleaned table (written once); ``with_state`` adds StateId."""
-        name = "cleaned_with_state" if with_state else "cleaned"
+        name = ("cleaned_with_state" if with_state else "cleaned") + (
+            "" if self.handle_invalid == "skip" else f"_{self.handle_invalid}")
         df = cleaning.clean_reports(self.latest_of(CLEAN_INPUTS), self.dictionary, self.dictionary_size,
-                                    with_state=with_state)
+                                    with_state=with_state, handle_invalid=self.handle_invalid)
         return write_once(self.spark, df, f"{self.out_dir}/{name}")
 
     # -- model inputs -----------------------------------------------------------------
@@ -120,8 +124,13 @@ class Study:
         rows = cleaning.complete_cases(base, columns).where(F.col(LABEL).isNotNull())
         if "StateId" in columns:
             rows = rows.withColumn("StateId", nominal("StateId", self.state_levels))
-        rows = feat.assemble(rows, columns)
-        return feat.train_test_split(rows.select(ID, LABEL, "features"))
+        rows = feat.assemble(rows, columns).select(ID, LABEL, "features")
+        # Fits parallelise over partitions; a small table read from few files is spread
+        # over the session's parallelism first (by id, so the layout is reproducible).
+        target = self.spark.sparkContext.defaultParallelism
+        if rows.rdd.getNumPartitions() < target:
+            rows = rows.repartition(target, ID)
+        return feat.train_test_split(rows)
 
     def model_config(self, columns: list[str]) -> M.ModelConfig:
         return M.ModelConfig(max_bins=self.max_bins(columns))
@@ -132,9 +141,13 @@ class Study:
         cols = columns or self.subset_columns(subset)
         default = {"decision_tree": tuning.TREE_GRID, "random_forest": tuning.FOREST_GRID,
                    "boosted_trees": tuning.BOOST_GRID, "mlp": tuning.MLP_GRID}[family]
-        units = tuning.family_units(family, grid or default, self.model_config(cols), num_inputs=len(cols))
+        grid = grid or default
+        units = tuning.family_units(family, grid, self.model_config(cols), num_inputs=len(cols))
+        # The folder is keyed by the grid and columns too, so a different grid never
+        # resumes from another grid's trials.
+        key = hashlib.sha1(json.dumps([grid, cols], sort_keys=True).encode()).hexdigest()[:10]
         return tuning.search(self.spark, self.model_rows(cols), family, subset, units,
-                             out_dir=f"{self.out_dir}/tuning/{family}/{subset}",
+                             out_dir=f"{self.out_dir}/tuning/{family}/{subset}/{key}",
                              parallelism=self.parallelism)
 
     # -- baselines --------------------------------------------------------------------
