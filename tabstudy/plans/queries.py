@@ -38,6 +38,9 @@ INGEST_ORDER = ["file_name", "line_no", ID, "Source", "Severity", "Start_Time",
                 "Start_Lng", "Distance_mi", "Temperature_F", "Description", INGESTED_AT] + [
     c for c in REPORT_NAMES if c not in (ID, "Source", "Severity", "Start_Time", "End_Time", "Start_Lat",
                                          "Start_Lng", "Distance_mi", "Temperature_F", "Description")]
+CSV_SCAN_ORDER = [ID, "Severity", "Start_Time", "End_Time", "Start_Lat", "Start_Lng", "Source"] + [
+    c for c in REPORT_NAMES if c not in (ID, "Severity", "Start_Time", "End_Time", "Start_Lat", "Start_Lng", "Source")]
+STREAM_ORDER = ["file_name", "line_no", ID, INGESTED_AT] + [c for c in REPORT_NAMES if c != ID]
 CLEAN_ORDER = [ID, LABEL] + FEATURES_25
 SUMMARY_COLUMNS = ["subset", "trial", "params", "test_accuracy", "test_f1", "n_train", "n_test"]
 
@@ -217,7 +220,7 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The 46 typed columns of every good landed line, with a fixed schema."""
-    return landed_csv.scan_reports(_parsed(spark, folder))
+    return landed_csv.scan_reports(_parsed(spark, folder)).select(*CSV_SCAN_ORDER)
 
 
 def merge_report_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
