@@ -33,10 +33,19 @@ def hash_u32(text: Column) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
 
 
-def split_side(id_col: Column, seed: int = SPLIT_SEED, threshold: int = TRAIN_THRESHOLD) -> Column:
-    """'train' or 'test' from a hash of seed and id alone, so it ignores partitioning."""
+def split_side(id_col: Column, seed: int = SPLIT_SEED, threshold: int = TRAIN_THRESHOLD,
+               validation_threshold: int | None = None) -> Column:
+    """'train' or 'test' from a hash of seed and id alone, so it ignores partitioning.
+
+    With ``validation_threshold`` (above ``threshold``), hashes between the two go to a
+    'validation' side, so a search can pick its winner on rows it does not report on.
+    """
     key = F.concat(F.lit(f"{seed}:"), id_col)
-    return F.when(hash_u32(key) < F.lit(threshold), F.lit("train")).otherwise(F.lit("test"))
+    h = hash_u32(key)
+    side = F.when(h < F.lit(threshold), F.lit("train"))
+    if validation_threshold is not None:
+        side = side.when(h < F.lit(validation_threshold), F.lit("validation"))
+    return side.otherwise(F.lit("test"))
 
 
 def is_missing(df: DataFrame, name: str) -> Column:

@@ -112,9 +112,16 @@ def assemble_features(clean: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def train_test_split(df: DataFrame, id_col: str = ID, seed: int = 42) -> DataFrame:
-    """Add ``split``: 'train' for about 75% of ids, 'test' otherwise, from the id alone."""
-    return df.withColumn("split", split_side(F.col(id_col), seed=seed))
+def train_test_split(df: DataFrame, id_col: str = ID, seed: int = 42,
+                     validation_share: float | None = None) -> DataFrame:
+    """Add ``split``: 'train' for about 75% of ids, 'test' otherwise, from the id alone.
+
+    With ``validation_share`` that share of all ids is taken from the test side as
+    'validation' rows.
+    """
+    from tabstudy.functions.columns import TRAIN_THRESHOLD
+    upper = None if validation_share is None else TRAIN_THRESHOLD + int(validation_share * 2 ** 32)
+    return df.withColumn("split", split_side(F.col(id_col), seed=seed, validation_threshold=upper))
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str],

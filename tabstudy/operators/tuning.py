@@ -41,7 +41,7 @@ MLP_GRID = [{"hidden_layers": [a]} for a in (10, 20, 30)] + [
 
 MARKER_SCHEMA = T.StructType(
     [f for f in TRIAL_SCHEMA.fields if f.name != "is_best"]
-    + [T.StructField("model_path", T.StringType())]
+    + [T.StructField("model_path", T.StringType()), T.StructField("select_f1", T.DoubleType())]
 )
 
 
@@ -139,7 +139,7 @@ class SearchResult:
 
 
 def _key(row: dict) -> tuple:
-    f1 = row["test_f1"]
+    f1 = row["select_f1"]
     return (0 if f1 is None else 1, f1 if f1 is not None else 0.0, -row["trial"])
 
 
@@ -158,11 +158,14 @@ def search(
     units: Sequence[FitUnit],
     out_dir: str | None = None,
     parallelism: int = 4,
+    select_on: str = "test",
 ) -> SearchResult:
     """Fit every unit on the 'train' rows of ``data`` and score all rows.
 
     ``data`` has ``split``, ``label`` and ``features``.  It is cached for the search's
-    duration when not cached already, and released afterwards.
+    duration when not cached already, and released afterwards.  The winner has the best
+    F1 on the ``select_on`` split: 'test' by default, or 'validation' when ``data`` holds
+    such rows, so the reported test scores do not also choose the winner.
     """
     finished: dict[int, dict] = {}
     if out_dir:
@@ -197,7 +200,7 @@ def search(
                 "train_f1": tr.get("f1"), "test_f1": te.get("f1"),
                 "train_accuracy": tr.get("accuracy"), "test_accuracy": te.get("accuracy"),
                 "n_train": int(tr.get("n", 0)), "n_test": int(te.get("n", 0)),
-                "model_path": None,
+                "model_path": None, "select_f1": s.get(select_on, {}).get("f1"),
             })
         with lock:
             top = max(rows, key=_key)

@@ -81,15 +81,17 @@ def tune_classifiers(s: Study, families=("decision_tree", "random_forest", "mlp"
     return out
 
 
-def ablate(s: Study, subsets: list[str], family: str = "decision_tree") -> DataFrame:
+def ablate(s: Study, subsets: list[str], family: str = "decision_tree", common_rows: bool = False) -> DataFrame:
     """Retune ``family``'s grid on each subset; the best trial of each as a summary row.
 
-    Every subset uses the same id-based split; rows must be complete in the subset.
+    Every subset uses the same id-based split; rows must be complete in the subset, or,
+    with ``common_rows``, in every subset's columns, so all subsets score the same rows.
     Writes each subset's trial table and the summary.
     """
     rows = []
+    union = list(dict.fromkeys(c for sub in subsets for c in s.subset_columns(sub))) if common_rows else None
     for subset in subsets:
-        res = s.tune(family, subset)
+        res = s.tune(family, subset, complete_in=union)
         trial_io.write_trials(res.trials, f"{s.out_dir}/trial_tables/{family}/{subset}")
         names = [f.name for f in res.trials.schema.fields]
         best = next(dict(zip(names, r)) for r in res.rows if r[names.index("is_best")])

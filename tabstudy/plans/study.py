@@ -50,12 +50,14 @@ class Study:
     """The severity study over the tables in ``folder``, writing to ``out_dir``."""
 
     def __init__(self, spark: SparkSession, folder: str, out_dir: str | None = None,
-                 parallelism: int = 4, handle_invalid: str = "skip"):
+                 parallelism: int = 4, handle_invalid: str = "skip",
+                 validation_share: float | None = None):
         self.spark = spark
         self.folder = folder
         self.out_dir = out_dir or run_dir(spark, "study", input_key(folder))
         self.parallelism = parallelism
         self.handle_invalid = handle_invalid
+        self.validation_share = validation_share
 
     # -- inputs -----------------------------------------------------------------------
     @cached_property
@@ -114,14 +116,15 @@ class Study:
     def max_bins(self, columns: list[str]) -> int:
         return max(32, self.state_levels) if "StateId" in columns else 32
 
-    def model_rows(self, columns: list[str]) -> DataFrame:
+    def model_rows(self, columns: list[str], complete_in: list[str] | None = None) -> DataFrame:
         """Rows complete in ``columns`` with ``features``, ``label`` and ``split``.
 
         StateId, when used, is marked categorical with as many levels as the dictionary
         lists for State, so trees split it as a category.
         """
-        base = self.clean(with_state="StateId" in columns)
-        rows = cleaning.complete_cases(base, columns).where(F.col(LABEL).isNotNull())
+        required = list(dict.fromkeys(list(columns) + list(complete_in or [])))
+        base = self.clean(with_state="StateId" in required)
+        rows = cleaning.complete_cases(base, required).where(F.col(LABEL).isNotNull())
         if "StateId" in columns:
             rows = rows.withColumn("StateId", nominal("StateId", self.state_levels))
         rows = feat.assemble(rows, columns).select(ID, LABEL, "features")
@@ -130,13 +133,13 @@ class Study:
         target = self.spark.sparkContext.defaultParallelism
         if rows.rdd.getNumPartitions() < target:
             rows = rows.repartition(target, ID)
-        return feat.train_test_split(rows)
+        return feat.train_test_split(rows, validation_share=self.validation_share)
 
     def model_config(self, columns: list[str]) -> M.ModelConfig:
         return M.ModelConfig(max_bins=self.max_bins(columns))
 
     def tune(self, family: str, subset: str = "all", grid: list[dict] | None = None,
-             columns: list[str] | None = None) -> tuning.SearchResult:
+             columns: list[str] | None = None, complete_in: list[str] | None = None) -> tuning.SearchResult:
         """Grid search of one family on one feature subset, resumable in the output folder."""
         cols = columns or self.subset_columns(subset)
         default = {"decision_tree": tuning.TREE_GRID, "random_forest": tuning.FOREST_GRID,
@@ -145,10 +148,12 @@ class Study:
         units = tuning.family_units(family, grid, self.model_config(cols), num_inputs=len(cols))
         # The folder is keyed by the grid and columns too, so a different grid never
         # resumes from another grid's trials.
-        key = hashlib.sha1(json.dumps([grid, cols], sort_keys=True).encode()).hexdigest()[:10]
-        return tuning.search(self.spark, self.model_rows(cols), family, subset, units,
+        key = hashlib.sha1(json.dumps([grid, cols, complete_in, self.validation_share],
+                                      sort_keys=True).encode()).hexdigest()[:10]
+        select_on = "test" if self.validation_share is None else "validation"
+        return tuning.search(self.spark, self.model_rows(cols, complete_in), family, subset, units,
                              out_dir=f"{self.out_dir}/tuning/{family}/{subset}/{key}",
-                             parallelism=self.parallelism)
+                             parallelism=self.parallelism, select_on=select_on)
 
     # -- baselines --------------------------------------------------------------------
     def majority(self, rows: DataFrame) -> DataFrame:

@@ -44,3 +44,21 @@ def test_explained_tree_and_scoring_reuse_one_search(spark, small_dir, scratch):
     assert os.path.isdir(os.path.join(scratch, "category_dictionary"))
     counts = s.dictionary.groupBy("column_name").agg(F.max("idx").alias("m"), F.count("*").alias("n")).collect()
     assert all(r.m == r.n - 1 for r in counts)
+
+
+def test_common_rows_ablation_scores_every_subset_on_the_same_rows(spark, small_dir, scratch):
+    s = Study(spark, small_dir, out_dir=scratch)
+    grid = [{"max_depth": 2, "min_instances_per_node": 1}]
+    subsets = ["coordinates_only", "no_environment"]
+    union = list(dict.fromkeys(c for sub in subsets for c in s.subset_columns(sub)))
+    counts = {sub: s.tune("decision_tree", sub, grid, complete_in=union).rows[0][8:10] for sub in subsets}
+    assert counts["coordinates_only"] == counts["no_environment"]
+    plain = s.tune("decision_tree", "coordinates_only", grid).rows[0][8:10]
+    assert plain[0] >= counts["coordinates_only"][0]
+
+
+def test_row_loss_audit_of_empty_input_has_null_fraction(spark):
+    from tabstudy.operators.profile import row_loss_audit
+    empty = spark.createDataFrame([], "x double")
+    r = row_loss_audit(empty, empty).first()
+    assert (r.n_before, r.n_after, r.n_lost, r.lost_fraction) == (0, 0, 0, None)

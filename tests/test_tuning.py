@@ -100,3 +100,25 @@ def test_boosted_prefixes_equal_separately_fitted_models(spark, scratch):
     b = long.transform(data).select("ID", F.col("prediction").alias("l"))
     joined = pref.join(a, "ID").join(b, "ID")
     assert joined.where("prediction_3 != s or prediction_6 != l").count() == 0
+
+
+def test_validation_split_chooses_the_winner(spark):
+    from tabstudy.functions.columns import split_side
+    data = separable_rows(spark).drop("split").withColumn(
+        "split", split_side(F.col("ID"), validation_threshold=3221225472 + 2 ** 29))
+    sides = {r.split for r in data.select("split").distinct().collect()}
+    assert sides == {"train", "validation", "test"}
+    grid = [{"max_depth": 1, "min_instances_per_node": 1}, {"max_depth": 5, "min_instances_per_node": 1}]
+    res = tuning.search(spark, data, "decision_tree", "all", tuning.family_units("decision_tree", grid),
+                        select_on="validation")
+    assert res.best_trial == 1
+    assert sum(r[-1] for r in res.rows) == 1
+
+
+def test_split_sides_nest_when_validation_is_added(spark):
+    from tabstudy.functions.columns import split_side
+    df = spark.range(3000).select(F.concat(F.lit("A-"), F.col("id").cast("string")).alias("ID"))
+    both = df.select("ID", split_side(F.col("ID")).alias("a"),
+                     split_side(F.col("ID"), validation_threshold=3221225472 + 2 ** 29).alias("b"))
+    assert both.where("a = 'train' and b != 'train'").count() == 0
+    assert both.where("a = 'test' and b = 'train'").count() == 0
