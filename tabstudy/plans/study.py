@@ -50,12 +50,14 @@ class Study:
     """The severity study over the tables in ``folder``, writing to ``out_dir``."""
 
     def __init__(self, spark: SparkSession, folder: str, out_dir: str | None = None,
-                 parallelism: int = 4, handle_invalid: str = "skip",
+                 parallelism: int | None = None, handle_invalid: str = "skip",
                  validation_share: float | None = None):
         self.spark = spark
         self.folder = folder
         self.out_dir = out_dir or run_dir(spark, "study", input_key(folder))
-        self.parallelism = parallelism
+        # Concurrent fits per search: small fits are bound by job overhead, so several
+        # share the cluster; the pool never exceeds the session's parallelism or 8.
+        self.parallelism = parallelism or max(2, min(8, spark.sparkContext.defaultParallelism))
         self.handle_invalid = handle_invalid
         self.validation_share = validation_share
 
@@ -153,7 +155,11 @@ class Study:
         select_on = "test" if self.validation_share is None else "validation"
         return tuning.search(self.spark, self.model_rows(cols, complete_in), family, subset, units,
                              out_dir=f"{self.out_dir}/tuning/{family}/{subset}/{key}",
-                             parallelism=self.parallelism, select_on=select_on)
+                             parallelism=self._pool(family), select_on=select_on)
+
+    def _pool(self, family: str) -> int:
+        # A boosted fit already runs one binary model per class concurrently.
+        return max(1, self.parallelism // 2) if family == "boosted_trees" else self.parallelism
 
     # -- baselines --------------------------------------------------------------------
     def majority(self, rows: DataFrame) -> DataFrame:
