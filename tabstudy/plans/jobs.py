@@ -81,7 +81,8 @@ def tune_classifiers(s: Study, families=("decision_tree", "random_forest", "mlp"
     return out
 
 
-def ablate(s: Study, subsets: list[str], family: str = "decision_tree", common_rows: bool = False) -> DataFrame:
+def ablate(s: Study, subsets: list[str], family: str = "decision_tree", common_rows: bool = False,
+           grid: list[dict] | None = None) -> DataFrame:
     """Retune ``family``'s grid on each subset; the best trial of each as a summary row.
 
     Every subset uses the same id-based split; rows must be complete in the subset, or,
@@ -91,7 +92,7 @@ def ablate(s: Study, subsets: list[str], family: str = "decision_tree", common_r
     rows = []
     union = list(dict.fromkeys(c for sub in subsets for c in s.subset_columns(sub))) if common_rows else None
     for subset in subsets:
-        res = s.tune(family, subset, complete_in=union)
+        res = s.tune(family, subset, grid, complete_in=union)
         trial_io.write_trials(res.trials, f"{s.out_dir}/trial_tables/{family}/{subset}")
         names = [f.name for f in res.trials.schema.fields]
         best = next(dict(zip(names, r)) for r in res.rows if r[names.index("is_best")])
@@ -155,15 +156,15 @@ def batch_study(s: Study) -> DataFrame:
     return _summary(families, ablation)
 
 
-def state_variant_study(s: Study) -> DataFrame:
+def state_variant_study(s: Study, grid: list[dict] | None = None) -> DataFrame:
     """The boosting variant: 26 features with the state category, the boosted grid, and
     the twelve-subset ablation with boosted trees as the learner."""
     from tabstudy.plans import queries as Q
     cols = s.groups.features() + [c for c in s.groups.optional_columns() if c not in s.groups.features()]
-    res = s.tune("boosted_trees", "all_with_state", columns=cols)
+    res = s.tune("boosted_trees", "all_with_state", grid, columns=cols)
     trial_io.write_trials(res.trials, f"{s.out_dir}/trial_tables/boosted_trees/all_with_state")
     families = compare(s, [res])
-    ablation = ablate(s, Q.ABLATION_SUBSETS, "boosted_trees")
+    ablation = ablate(s, Q.ABLATION_SUBSETS, "boosted_trees", grid=grid)
     return _summary(families, ablation)
 
 

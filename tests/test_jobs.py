@@ -62,3 +62,23 @@ def test_row_loss_audit_of_empty_input_has_null_fraction(spark):
     empty = spark.createDataFrame([], "x double")
     r = row_loss_audit(empty, empty).first()
     assert (r.n_before, r.n_after, r.n_lost, r.lost_fraction) == (0, 0, 0, None)
+
+
+def test_state_variant_and_presets_run_end_to_end_on_tiny_grids(spark, small_dir, scratch):
+    from dataclasses import replace
+
+    from tabstudy.plans.presets import BATCH, BOOSTING
+    s = Study(spark, small_dir, out_dir=scratch + "/state")
+    tiny_boost = [{"max_depth": 2, "rounds": 2, "learning_rate": 0.3}, {"max_depth": 2, "rounds": 3, "learning_rate": 0.3}]
+    summary = jobs.state_variant_study(s, tiny_boost).collect()
+    assert [r.name for r in summary if r.part == "family"] == ["boosted_trees"]
+    assert len([r for r in summary if r.part == "ablation"]) == 12
+    tiny_tree = [{"max_depth": 2, "min_instances_per_node": 1}]
+    preset = replace(BATCH, kmeans_ks=(2, 3), tree_grid=tiny_tree, ensemble_grid=tiny_tree,
+                     ablation_subsets=("no_source", "coordinates_only"))
+    out = jobs.run_preset(spark, small_dir, preset, scratch + "/batch").collect()
+    assert {r.part for r in out} == {"family", "ablation"} and len(out) == 5
+    boosting = replace(BOOSTING, kmeans_ks=(2,), tree_grid=tiny_tree, ensemble_grid=tiny_boost[:1],
+                       ablation_subsets=("state_only",), handle_invalid="skip")
+    out = jobs.run_preset(spark, small_dir, boosting, scratch + "/boost").collect()
+    assert [r.name for r in out if r.part == "ablation"] == ["state_only"]
