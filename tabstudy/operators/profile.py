@@ -6,20 +6,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
 def class_distribution(df: DataFrame, label: str = "Severity") -> DataFrame:
-    """Rows per label value (null is its own value) and each value's share of all rows."""
+    """Rows per label value (null is its own value) and each value's share of all rows.
+
+    The total is summed over the per-class counts, one row per class, so the input is
+    aggregated once.
+    """
     counts = df.groupBy(label).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
-    # The total is a one-row aggregate; joining it on a constant key keeps the plan
-    # distributed (a broadcast of one row) without a cartesian product.
-    return (counts.withColumn("_k", F.lit(1))
-            .join(F.broadcast(total.withColumn("_k", F.lit(1))), "_k")
-            .select(label, "n", (F.col("n") / F.col("_total")).alias("share")))
+    everything = Window.partitionBy()
+    return counts.select(label, "n", (F.col("n") / F.sum("n").over(everything)).alias("share"))
 
 
 def rare_class_rows(df: DataFrame, label: str = "Severity", common: Sequence[int] = (2, 3)) -> DataFrame:
@@ -80,3 +80,15 @@ def row_loss_audit(before: DataFrame, after: DataFrame) -> DataFrame:
         F.when(F.col("n_before") == 0, F.lit(None).cast("double"))
         .otherwise((F.col("n_before") - F.col("n_after")) / F.col("n_before")).alias("lost_fraction"),
     )
+
+
+def row_loss_in_one_pass(df: DataFrame, kept: "F.Column") -> DataFrame:
+    """As :func:`row_loss_audit` for a filter given as a condition, counting both sides
+    in one aggregation over ``df``."""
+    agg = df.agg(F.count(F.lit(1)).cast("bigint").alias("n_before"),
+                 F.count_if(kept).cast("bigint").alias("n_after"))
+    return agg.select(
+        "n_before", "n_after", (F.col("n_before") - F.col("n_after")).alias("n_lost"),
+        F.when(F.col("n_before") == 0, F.lit(None).cast("double"))
+        .otherwise((F.col("n_before") - F.col("n_after")) / F.col("n_before")).alias("lost_fraction"),
+    )

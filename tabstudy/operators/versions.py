@@ -11,9 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabstudy.schema import ID, INGESTED_AT, REPORT_NAMES
 
+FIXED_WIDTH = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+               T.DateType, T.TimestampType, T.TimestampNTZType)
+
 
 def latest_report_versions(reports: DataFrame, id_col: str = ID, time_col: str = INGESTED_AT) -> DataFrame:
     """One row per id: the delivery with the greatest landing time, columns unchanged.
@@ -21,6 +25,15 @@ def latest_report_versions(reports: DataFrame, id_col: str = ID, time_col: str =
     Rows equal in id and landing time are copies, so which of them wins does not matter.
     """
     others = [c for c in reports.columns if c != id_col]
+    payload = [f for f in reports.schema.fields if f.name not in (id_col, time_col)]
+    if all(isinstance(f.dataType, FIXED_WIDTH) for f in payload):
+        # Fixed-width values keep a hash aggregate; picking each column separately is
+        # safe because rows tied on id and landing time are copies.
+        latest = reports.groupBy(id_col).agg(
+            *[F.max_by(F.col(f.name), F.col(time_col)).alias(f.name) for f in payload],
+            F.max(F.col(time_col)).alias(time_col),
+        )
+        return latest.select(id_col, *others)
     latest = reports.groupBy(id_col).agg(
         F.max_by(F.struct(*[F.col(c) for c in others]), F.col(time_col)).alias("_v")
     )

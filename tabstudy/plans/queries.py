@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabstudy.functions.columns import duration_minutes
+from tabstudy.functions.columns import all_present, duration_minutes
 from tabstudy.functions.metrics import accuracy, confusion_counts as confusion, weighted_f1
 from tabstudy.operators import cleaning, explain, features as feat, models as M, profile, tuning
 from tabstudy.operators import clustering, scaling, text
@@ -110,8 +110,9 @@ def complete_cases(spark: SparkSession, folder: str) -> DataFrame:
 
 def row_loss_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned reports lost because a feature is missing."""
-    clean = Study(spark, folder).clean()
-    return profile.row_loss_audit(clean, cleaning.complete_cases(clean))
+    s = Study(spark, folder)
+    clean = s.clean()
+    return profile.row_loss_in_one_pass(clean, all_present(clean, s.groups.features()))
 
 
 def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
