@@ -43,5 +43,3 @@ def embed(df: DataFrame, columns: dict[str, tuple[str, int]], min_count: int = 1
     return out
 
 
-def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    return df.drop(*names)

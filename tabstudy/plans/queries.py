@@ -444,6 +444,14 @@ def tree_leaf_profile(spark: SparkSession, folder: str) -> DataFrame:
     return explain.leaf_profile(model, rules, train)
 
 
+def tree_leaf_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Each leaf of the best tuned tree with its root-to-leaf conditions and SQL rule."""
+    s = Study(spark, folder)
+    model, names = _best_tree(s)
+    path = model_io.save_model(model, fresh_dir(spark, "leaf_paths"))
+    return explain.leaf_paths(model_io.scan_tree_nodes(spark, path), names)
+
+
 def tree_explanation_job(spark: SparkSession, folder: str) -> DataFrame:
     """The best tree saved, read back and published as rules with leaf counts."""
     from tabstudy.plans.jobs import explain_best_tree

@@ -102,3 +102,24 @@ def test_saved_nodes_obey_count_laws(spark, scratch):
             assert n.split.numCategories == -1 and len(n.split.leftCategoriesOrThreshold) == 1
             assert n.rawCount == nodes[n.leftChild].rawCount + nodes[n.rightChild].rawCount
     assert sum(n.rawCount for n in nodes.values() if n.leftChild < 0) == train.count()
+
+
+def test_leaf_rules_as_sql_select_exactly_the_routed_rows(spark, scratch):
+    data = separable_rows(spark)
+    train = data.where("split = 'train'")
+    model = M.decision_tree(4, 2).fit(train)
+    model.write().overwrite().save(scratch + "/m")
+    paths = explain.leaf_paths(scan_tree_nodes(spark, scratch + "/m"), FEATURES).collect()
+    routed = model.copy().setLeafCol("leaf").transform(train)
+    for p in paths:
+        assert routed.where(p.rule).count() == routed.where(F.col("leaf") == p.leaf_order - 1).count()
+        assert routed.where(p.rule).where(F.col("leaf") != p.leaf_order - 1).count() == 0
+    assert sum(train.where(p.rule).count() for p in paths) == train.count()
+
+
+def test_single_leaf_path_is_true(spark, scratch):
+    df = spark.createDataFrame([(float(i), 2.0) for i in range(10)], "x double, label double")
+    df = VectorAssembler(inputCols=["x"], outputCol="features").transform(df)
+    M.decision_tree(2, 1).fit(df).write().overwrite().save(scratch + "/m")
+    paths = explain.leaf_paths(scan_tree_nodes(spark, scratch + "/m"), ["x"]).collect()
+    assert len(paths) == 1 and paths[0].rule == "TRUE" and paths[0].conditions == []
