@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.ml.feature import Tokenizer, Word2Vec
 from pyspark.ml.functions import vector_to_array

@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 from tabstudy.operators import cleaning, clustering, explain, features as feat, scaling, tuning
 from tabstudy.operators import models as M
 from tabstudy.operators.categories import index_categories
-from tabstudy.operators.versions import latest_report_versions, merge_report_redeliveries
+from tabstudy.operators.versions import merge_report_redeliveries
+from tabstudy.plans.presets import ABLATION_SUBSETS
 from tabstudy.plans.study import Study
 from tabstudy.schema import CATEGORY_OUTPUTS, ID, INGESTED_AT, LABEL, REPORT_NAMES
 from tabstudy.sources import landed_csv, model_io, trial_io
@@ -143,14 +144,13 @@ def score_landed(s: Study, out_dir: str) -> DataFrame:
 def batch_study(s: Study) -> DataFrame:
     """The batch study: clean, explore clusters, tune three families, ablate the feature
     groups with trees, explain the best trees.  Returns (part, name, scores) rows."""
-    from tabstudy.plans import queries as Q
     s.clean()
     explore = explore_clusters(s.spark, feat.assemble_features(s.clean(), s.groups.features()).select(ID, "cluster_features"))
     explore.write.mode("overwrite").parquet(f"{s.out_dir}/cluster_exploration")
     tune_classifiers(s)
     results = [s.tune(f) for f in ("decision_tree", "random_forest", "mlp")]
     families = compare(s, results)
-    ablation = ablate(s, Q.ABLATION_SUBSETS, "decision_tree")
+    ablation = ablate(s, ABLATION_SUBSETS, "decision_tree")
     explain_best_tree(s, "all").write.mode("overwrite").parquet(f"{s.out_dir}/explained_best_tree")
     explain_best_tree(s, "coordinates_only").write.mode("overwrite").parquet(f"{s.out_dir}/explained_coordinate_tree")
     return _summary(families, ablation)
@@ -159,12 +159,11 @@ def batch_study(s: Study) -> DataFrame:
 def state_variant_study(s: Study, grid: list[dict] | None = None) -> DataFrame:
     """The boosting variant: 26 features with the state category, the boosted grid, and
     the twelve-subset ablation with boosted trees as the learner."""
-    from tabstudy.plans import queries as Q
     cols = s.groups.features() + [c for c in s.groups.optional_columns() if c not in s.groups.features()]
     res = s.tune("boosted_trees", "all_with_state", grid, columns=cols)
     trial_io.write_trials(res.trials, f"{s.out_dir}/trial_tables/boosted_trees/all_with_state")
     families = compare(s, [res])
-    ablation = ablate(s, Q.ABLATION_SUBSETS, "boosted_trees", grid=grid)
+    ablation = ablate(s, ABLATION_SUBSETS, "boosted_trees", grid=grid)
     return _summary(families, ablation)
 
 

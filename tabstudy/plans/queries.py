@@ -9,9 +9,7 @@ those tables and resumable searches instead of recomputing them.
 
 from __future__ import annotations
 
-import json
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +19,11 @@ from tabstudy.operators import cleaning, explain, features as feat, models as M,
 from tabstudy.operators import clustering, scaling, text
 from tabstudy.operators.categories import category_cardinality as cardinality, encode_categories as encode
 from tabstudy.operators.versions import drop_exact_duplicates as dedupe, merge_report_redeliveries as merge
+from tabstudy.plans.jobs import (
+    ablate, batch_study, compare, explain_best_tree, explore_clusters, refresh_cleaned, score_landed,
+    state_variant_study, tune_classifiers,
+)
+from tabstudy.plans.presets import ABLATION_SUBSETS, ANCHOR_PAIRS, LEAVE_ONE_OUT, MINIMAL_SUBSETS
 from tabstudy.plans.study import Study
 from tabstudy.schema import (
     CATEGORY_OUTPUTS, CONTINUOUS_FEATURES, FEATURES_25, ID, INGESTED_AT, LABEL, REPORT_NAMES, UNUSED_COLUMNS,
@@ -44,10 +47,6 @@ STREAM_ORDER = ["file_name", "line_no", ID, INGESTED_AT] + [c for c in REPORT_NA
 CLEAN_ORDER = [ID, LABEL] + FEATURES_25
 SUMMARY_COLUMNS = ["subset", "trial", "params", "test_accuracy", "test_f1", "n_train", "n_test"]
 
-LEAVE_ONE_OUT = ["no_source", "no_road", "no_location", "no_environment", "no_accident"]
-ANCHOR_PAIRS = ["location_source", "location_road", "location_environment", "location_accident", "location_only"]
-MINIMAL_SUBSETS = ["state_only", "coordinates_only"]
-ABLATION_SUBSETS = LEAVE_ONE_OUT + ANCHOR_PAIRS + MINIMAL_SUBSETS
 
 
 # -- versions, cleaning and profiles ------------------------------------------------------
@@ -235,7 +234,6 @@ def merge_report_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_cleaned_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files to a fresh cleaned table: parse, quarantine, merge, clean."""
-    from tabstudy.plans.jobs import refresh_cleaned
     s = Study(spark, folder)
     return refresh_cleaned(spark, s.reports, s.lines, fresh_dir(spark, "refresh")).select(*CLEAN_ORDER)
 
@@ -283,7 +281,6 @@ def kmeans_elbow_pca(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_exploration(spark: SparkSession, folder: str) -> DataFrame:
     """Raw elbow sweep, standardise, choose components, project, elbow sweep again."""
-    from tabstudy.plans.jobs import explore_clusters
     return explore_clusters(spark, _cluster_rows(spark, folder))
 
 
@@ -410,14 +407,12 @@ def trials_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     """Best test scores of the tree, forest and perceptron searches beside the floor."""
-    from tabstudy.plans.jobs import compare
     s = Study(spark, folder)
     return compare(s, [s.tune(f) for f in ("decision_tree", "random_forest", "mlp")])
 
 
 def classifier_tuning_job(spark: SparkSession, folder: str) -> DataFrame:
     """Tree, forest and perceptron searches on one split, with written trial tables."""
-    from tabstudy.plans.jobs import tune_classifiers
     return tune_classifiers(Study(spark, folder))
 
 
@@ -454,7 +449,6 @@ def tree_leaf_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 def tree_explanation_job(spark: SparkSession, folder: str) -> DataFrame:
     """The best tree saved, read back and published as rules with leaf counts."""
-    from tabstudy.plans.jobs import explain_best_tree
     return explain_best_tree(Study(spark, folder), "all")
 
 
@@ -490,7 +484,6 @@ def model_save_reload(spark: SparkSession, folder: str) -> DataFrame:
 
 def coordinate_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Trees on coordinates alone, the best explained as rules with leaf counts."""
-    from tabstudy.plans.jobs import explain_best_tree
     s = Study(spark, folder)
     explain_best_tree(s, "coordinates_only")
     return _tuned(spark, folder, "decision_tree", "coordinates_only")
@@ -498,7 +491,6 @@ def coordinate_tree(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_landed_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Newly landed reports scored with the saved best tree and saved dictionary."""
-    from tabstudy.plans.jobs import score_landed
     return score_landed(Study(spark, folder), fresh_dir(spark, "scored_landed"))
 
 
@@ -510,7 +502,6 @@ def evaluate_feature_subset(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ablation(spark: SparkSession, folder: str, subsets: list[str], family: str = "decision_tree") -> DataFrame:
-    from tabstudy.plans.jobs import ablate
     return ablate(Study(spark, folder), subsets, family)
 
 
@@ -543,13 +534,11 @@ def ablate_with_boosting(spark: SparkSession, folder: str) -> DataFrame:
 
 def severity_study_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The batch study end to end; returns the summary of its steps."""
-    from tabstudy.plans.jobs import batch_study
     return batch_study(Study(spark, folder))
 
 
 def severity_study_state_variant(spark: SparkSession, folder: str) -> DataFrame:
     """The boosting variant: 26 features with state, boosted grid, boosted ablation."""
-    from tabstudy.plans.jobs import state_variant_study
     return state_variant_study(Study(spark, folder))
 
 
