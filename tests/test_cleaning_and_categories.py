@@ -77,3 +77,10 @@ def test_null_profile_counts_and_empty_table(spark):
     empty = column_null_profile(df.limit(0)).collect()
     assert [r.column_name for r in empty] == ["x", "s"]
     assert all(r.n_rows == 0 and r.null_fraction is None for r in empty)
+
+
+def test_dictionary_with_one_dominant_value(spark):
+    rows = [("CA",)] * 3000 + [(f"S{i % 48}",) for i in range(6000)]
+    d = index_categories(spark.createDataFrame(rows, "State string").repartition(8), ["State"]).collect()
+    by_value = {r.value: (r.idx, r.n) for r in d}
+    assert by_value["CA"] == (0, 3000) and sorted(r.idx for r in d) == list(range(49))

@@ -72,3 +72,11 @@ def test_merge_between_landed_rows_uses_file_then_line(spark):
         "ID string, file_name string, line_no int, Description string")
     landed = _report(spark, [("A-9", T0, 2, None)]).drop("Description").join(files, "ID")
     assert merge_report_redeliveries(table, landed).first().Description == "f2 line 3"
+
+
+def test_exact_duplicates_with_a_third_of_rows_in_one_group(spark):
+    hot = [(1, "same", 0.5)] * 2000
+    rest = [(i, f"row {i}", float(i)) for i in range(4000)]
+    out = drop_exact_duplicates(spark.createDataFrame(hot + rest, "a int, b string, c double").repartition(8))
+    copies = {(r.a, r.b): r.n_copies for r in out.collect()}
+    assert copies[(1, "same")] == 2000 and len(copies) == 4001
