@@ -23,6 +23,9 @@ from tabstudy.operators.categories import index_categories, nominal
 from tabstudy.operators.versions import latest_report_versions
 from tabstudy.schema import CATEGORY_OUTPUTS, FEATURES_25, ID, INGESTED_AT, LABEL
 
+# Rows per partition that model fits read; smaller partitions add task overhead.
+ROWS_PER_FIT_PARTITION = 50_000
+
 # Report columns the cleaned table is derived from.
 CLEAN_INPUTS = ["Severity", "Source", "Sunrise_Sunset", "State", "Start_Time", "End_Time"] + [
     c for c in FEATURES_25 if c not in ("SourceId", "DaytimeId", "Duration")]
@@ -130,12 +133,25 @@ class Study:
         if "StateId" in columns:
             rows = rows.withColumn("StateId", nominal("StateId", self.state_levels))
         rows = feat.assemble(rows, columns).select(ID, LABEL, "features")
-        # Fits parallelise over partitions; a small table read from few files is spread
-        # over the session's parallelism first (by id, so the layout is reproducible).
-        target = self.spark.sparkContext.defaultParallelism
-        if rows.rdd.getNumPartitions() < target:
-            rows = rows.repartition(target, ID)
-        return feat.train_test_split(rows, validation_share=self.validation_share)
+        return feat.train_test_split(self._fit_layout(rows, base.count()),
+                                     validation_share=self.validation_share)
+
+    def _fit_layout(self, rows: DataFrame, n_rows: int) -> DataFrame:
+        """Partitions of about ``ROWS_PER_FIT_PARTITION`` rows for model fitting.
+
+        Each fit runs several jobs per iteration, so tiny partitions cost more in task
+        overhead than they gain; they are merged without a shuffle.  Few, large partitions
+        are spread (by id, reproducibly) over the session's parallelism.  Partitions that
+        are already large, as on a big cluster, are left alone.
+        """
+        current = rows.rdd.getNumPartitions()
+        wanted = max(1, -(-n_rows // ROWS_PER_FIT_PARTITION))
+        if current > 1 and n_rows < ROWS_PER_FIT_PARTITION * current and wanted < current:
+            return rows.coalesce(wanted)
+        spread = min(self.spark.sparkContext.defaultParallelism, wanted)
+        if current < spread:
+            return rows.repartition(spread, ID)
+        return rows
 
     def model_config(self, columns: list[str]) -> M.ModelConfig:
         return M.ModelConfig(max_bins=self.max_bins(columns))
