@@ -23,8 +23,10 @@ from tabstudy.operators.categories import index_categories, nominal
 from tabstudy.operators.versions import latest_report_versions
 from tabstudy.schema import CATEGORY_OUTPUTS, FEATURES_25, ID, INGESTED_AT, LABEL
 
-# Rows per partition that model fits read; smaller partitions add task overhead.
-ROWS_PER_FIT_PARTITION = 50_000
+# Rows per partition that model fits read; smaller partitions add task overhead.  A
+# search runs several fits at once, so its partitions are larger.
+ROWS_PER_FIT_PARTITION = 10_000
+ROWS_PER_SEARCH_PARTITION = 50_000
 
 # Report columns the cleaned table is derived from.
 CLEAN_INPUTS = ["Severity", "Source", "Sunrise_Sunset", "State", "Start_Time", "End_Time"] + [
@@ -121,7 +123,8 @@ class Study:
     def max_bins(self, columns: list[str]) -> int:
         return max(32, self.state_levels) if "StateId" in columns else 32
 
-    def model_rows(self, columns: list[str], complete_in: list[str] | None = None) -> DataFrame:
+    def model_rows(self, columns: list[str], complete_in: list[str] | None = None,
+                   for_search: bool = False) -> DataFrame:
         """Rows complete in ``columns`` with ``features``, ``label`` and ``split``.
 
         StateId, when used, is marked categorical with as many levels as the dictionary
@@ -133,20 +136,23 @@ class Study:
         if "StateId" in columns:
             rows = rows.withColumn("StateId", nominal("StateId", self.state_levels))
         rows = feat.assemble(rows, columns).select(ID, LABEL, "features")
-        return feat.train_test_split(self._fit_layout(rows, base.count()),
+        return feat.train_test_split(self._fit_layout(rows, base.count(), for_search),
                                      validation_share=self.validation_share)
 
-    def _fit_layout(self, rows: DataFrame, n_rows: int) -> DataFrame:
-        """Partitions of about ``ROWS_PER_FIT_PARTITION`` rows for model fitting.
+    def _fit_layout(self, rows: DataFrame, n_rows: int, for_search: bool = False) -> DataFrame:
+        """Partitions sized for model fitting.
 
         Each fit runs several jobs per iteration, so tiny partitions cost more in task
-        overhead than they gain; they are merged without a shuffle.  Few, large partitions
-        are spread (by id, reproducibly) over the session's parallelism.  Partitions that
-        are already large, as on a big cluster, are left alone.
+        overhead than they gain; they are merged without a shuffle.  A search runs several
+        fits at once and wants about ``ROWS_PER_SEARCH_PARTITION`` rows per partition; a
+        single fit has the cluster to itself and wants up to one partition per core, of at
+        least ``ROWS_PER_FIT_PARTITION`` rows.  Few, large partitions are spread (by id,
+        reproducibly); partitions that are already large, as on a big cluster, are kept.
         """
         current = rows.rdd.getNumPartitions()
-        wanted = max(1, -(-n_rows // ROWS_PER_FIT_PARTITION))
-        if current > 1 and n_rows < ROWS_PER_FIT_PARTITION * current and wanted < current:
+        per_partition = ROWS_PER_SEARCH_PARTITION if for_search else ROWS_PER_FIT_PARTITION
+        wanted = max(1, -(-n_rows // per_partition))
+        if current > 1 and n_rows < per_partition * current and wanted < current:
             return rows.coalesce(wanted)
         spread = min(self.spark.sparkContext.defaultParallelism, wanted)
         if current < spread:
@@ -169,7 +175,7 @@ class Study:
         key = hashlib.sha1(json.dumps([grid, cols, complete_in, self.validation_share],
                                       sort_keys=True).encode()).hexdigest()[:10]
         select_on = "test" if self.validation_share is None else "validation"
-        return tuning.search(self.spark, self.model_rows(cols, complete_in), family, subset, units,
+        return tuning.search(self.spark, self.model_rows(cols, complete_in, for_search=True), family, subset, units,
                              out_dir=f"{self.out_dir}/tuning/{family}/{subset}/{key}",
                              parallelism=self._pool(family), select_on=select_on)
 
