@@ -94,25 +94,23 @@ def category_cardinality(df: DataFrame, columns: Sequence[str], min_bins: int =
     """Distinct values of each column, exactly and after folding case and spacing.
 
     ``min_bins`` is the histogram bin count a tree needs to split on the column as a
-    category: the larger of the default 32 and the number of distinct values.
+    category: the larger of the default 32 and the number of distinct values.  Cells are
+    stacked as (column, value) pairs and aggregated once, map-side first; the folded count
+    is then taken over the distinct values only.
     """
-    aggs = []
-    for c in columns:
-        aggs += [
-            F.count_distinct(F.col(c)).alias(f"{c}__d"),
-            F.count_distinct(fold_text(F.col(c))).alias(f"{c}__f"),
-            F.count_if(F.col(c).isNull()).alias(f"{c}__n"),
-        ]
-    wide = df.agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"{c}__d").cast("bigint").alias("n_distinct"),
-            F.col(f"{c}__f").cast("bigint").alias("n_distinct_folded"),
-            F.col(f"{c}__n").cast("bigint").alias("n_null"),
-        ) for c in columns
-    ]))
-    return wide.select(rows.alias("r")).select(
-        "r.column_name", "r.n_distinct", "r.n_distinct_folded", "r.n_null",
-        F.greatest(F.lit(min_bins), F.col("r.n_distinct")).cast("int").alias("min_bins"),
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
+    ])).alias("p")).select("p.column_name", "p.value")
+    per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_column = per_value.groupBy("column_name").agg(
+        F.count_if(F.col("value").isNotNull()).cast("bigint").alias("n_distinct"),
+        F.count_distinct(fold_text(F.col("value"))).cast("bigint").alias("n_distinct_folded"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("n_null"),
     )
+    names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _order int")
+    out = F.broadcast(names).join(per_column, "column_name", "left")
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_distinct", "n_distinct_folded", "n_null")]
+    return out.select("column_name", "_order", *counts).select(
+        "column_name", "n_distinct", "n_distinct_folded", "n_null",
+        F.greatest(F.lit(min_bins), F.col("n_distinct")).cast("int").alias("min_bins"), "_order",
+    ).orderBy("_order").drop("_order")
