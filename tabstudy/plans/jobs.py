@@ -156,14 +156,15 @@ def batch_study(s: Study) -> DataFrame:
     return _summary(families, ablation)
 
 
-def state_variant_study(s: Study, grid: list[dict] | None = None) -> DataFrame:
+def state_variant_study(s: Study, grid: list[dict] | None = None,
+                        subsets: list[str] | None = None) -> DataFrame:
     """The boosting variant: 26 features with the state category, the boosted grid, and
     the twelve-subset ablation with boosted trees as the learner."""
     cols = s.groups.features() + [c for c in s.groups.optional_columns() if c not in s.groups.features()]
     res = s.tune("boosted_trees", "all_with_state", grid, columns=cols)
     trial_io.write_trials(res.trials, f"{s.out_dir}/trial_tables/boosted_trees/all_with_state")
     families = compare(s, [res])
-    ablation = ablate(s, ABLATION_SUBSETS, "boosted_trees", grid=grid)
+    ablation = ablate(s, subsets or ABLATION_SUBSETS, "boosted_trees", grid=grid)
     return _summary(families, ablation)
 
 

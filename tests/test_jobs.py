@@ -70,9 +70,9 @@ def test_state_variant_and_presets_run_end_to_end_on_tiny_grids(spark, small_dir
     from tabstudy.plans.presets import BATCH, BOOSTING
     s = Study(spark, small_dir, out_dir=scratch + "/state")
     tiny_boost = [{"max_depth": 2, "rounds": 2, "learning_rate": 0.3}, {"max_depth": 2, "rounds": 3, "learning_rate": 0.3}]
-    summary = jobs.state_variant_study(s, tiny_boost).collect()
+    summary = jobs.state_variant_study(s, tiny_boost, ["state_only", "no_location"]).collect()
     assert [r.name for r in summary if r.part == "family"] == ["boosted_trees"]
-    assert len([r for r in summary if r.part == "ablation"]) == 12
+    assert [r.name for r in summary if r.part == "ablation"] == ["state_only", "no_location"]
     tiny_tree = [{"max_depth": 2, "min_instances_per_node": 1}]
     preset = replace(BATCH, kmeans_ks=(2, 3), tree_grid=tiny_tree, ensemble_grid=tiny_tree,
                      ablation_subsets=("no_source", "coordinates_only"))
