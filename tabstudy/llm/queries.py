@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabstudy.llm import language, sharding, token_files
+from tabstudy.llm import (
+    language, licences, line_cleaning, mixing, packing, quality_model, sharding, simhash, token_files, vector_links,
+)
 from tabstudy.session import fresh_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -43,3 +45,49 @@ def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     shards = sharding.shard_by_size(_documents(spark, folder), shards=8)
     return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is at least poor, or good, and whether it is selected.
+
+    The grades are 0 for toxic, 1 for poor and 2 for good texts, learned from the labels.
+    """
+    docs = _documents(spark, folder)
+    model = quality_model.rate_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return model.grade(docs).select(
+        "doc.doc_id", "expected_grade", F.col("at_least")[0].alias("at_least_poor"),
+        F.col("at_least")[1].alias("at_least_good"), quality_model.good(F.col("at_least")).alias("kept"))
+
+
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(_documents(spark, folder), distance=4, words_per_shingle=4)
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The tempered mixture of all sources: each use of each document, with its place."""
+    mixed = mixing.mix(_documents(spark, folder), keep=["doc_id", "source"])
+    return mixed.select("doc.doc_id", "doc.source", "n_tokens", "weight", "pass", "place")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The training sequence and offset of every piece of every document."""
+    return packing.pack(_documents(spark, folder))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every confirmed licence notice in the documents, with its family."""
+    docs = _documents(spark, folder)
+    return licences.fit_licences(docs).scan(docs).where("confirmed").drop("confirmed")
+
+
+def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate links and group of every embedding."""
+    return vector_links.vector_links(spark.read.parquet(f"{folder}/embeddings.parquet"), min_cosine=0.98)
+
+
+def cleaning_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts behind the cleaning rules and the verdict on every document."""
+    return line_cleaning.judge(_documents(spark, folder)).select(
+        "doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "lost")
