@@ -55,8 +55,8 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
     docs = _documents(spark, folder)
     model = quality_model.rate_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return model.grade(docs).select(
-        "doc.doc_id", "expected_grade", F.col("at_least")[0].alias("at_least_poor"),
-        F.col("at_least")[1].alias("at_least_good"), quality_model.good(F.col("at_least")).alias("kept"))
+        "doc_id", "expected_grade", F.col("at_least")[0].alias("at_least_poor"),
+        F.col("at_least")[1].alias("at_least_good"), (F.col("at_least")[1] >= 0.5).alias("kept"))
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
