@@ -91,5 +91,7 @@ def clean(docs: DataFrame, max_lost: float = 0.5, text_col: str = "text", length
     ``length_col``, if present, is set to the new text's length.
     """
     new = {text_col: F.col("cleaned"), length_col: F.length("cleaned").cast("long")}
-    return judge(docs, max_lost, text_col).where("kept").select(
+    # A filter on a row number stays above the verdict; pushed below, it would work out all counts again.
+    judged = judge(docs, max_lost, text_col).withColumn("row", F.monotonically_increasing_id())
+    return judged.where(F.col("kept") & (F.col("row") >= 0)).select(
         *[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
