@@ -213,11 +213,11 @@ def drop_near_duplicates(docs: DataFrame, distance: int = 4, words_per_shingle:
     All columns are kept.  Rows that repeat both id and text also leave one row.
     """
     rows = fingerprints(docs, words_per_shingle)
-    chosen = group_prints(rows, distance).select("first").distinct().select("first.*")
+    chosen = group_prints(rows, distance).select(
+        F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash")).distinct()
     copies = rows.groupBy("doc_id", "text_hash").agg(F.count("*").alias("n"))
-    same = [copies[c].eqNullSafe(chosen[c]) for c in ("doc_id", "text_hash")]
-    kept = settle(chosen.join(copies, same).select(copies["doc_id"].alias("kept_id"),
-                                                   copies["text_hash"].alias("kept_hash"), "n"), "kept")
+    same = [F.col("doc_id").eqNullSafe(F.col("kept_id")), F.col("text_hash") == F.col("kept_hash")]
+    kept = settle(chosen.join(copies, same).select("kept_id", "kept_hash", "n"), "kept")
     held = docs.select(F.struct("*").alias("row"))
     match = [F.col("row.doc_id").eqNullSafe(F.col("kept_id")), F.xxhash64("row.text") == F.col("kept_hash")]
     once = held.join(kept.where("n = 1"), match, "leftsemi")
