@@ -19,7 +19,8 @@ def epoch_seconds(df: DataFrame, name: str) -> Column:
     """
     dtype = df.schema[name].dataType
     if isinstance(dtype, T.TimestampNTZType):
-        return F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{name}`)")
+        day = F.date_diff(F.to_date(name), F.lit("1970-01-01").cast("date"))
+        return ((day * 24 + F.hour(name)) * 60 + F.minute(name)).cast("long") * 60 + F.second(name)
     return F.unix_seconds(F.col(name).cast("timestamp"))
 
 

@@ -5,9 +5,8 @@ aggregation over the stacked (column, value) pairs, so map-side combining reduce
 value to one row per task before the shuffle, however skewed the values are.  Ranking runs
 per column over its distinct values only, never over rows.
 
-Encoding joins rows to the dictionary.  The dictionary's size is bounded by the columns'
-cardinalities; it is broadcast when its row count is below a checked bound, and joined by
-a shuffle otherwise (where adaptive execution still splits skewed values).
+Encoding joins rows to the dictionary.  The planner broadcasts it when its measured size is
+small, and otherwise joins by a shuffle, where adaptive execution splits skewed values.
 """
 
 from __future__ import annotations
@@ -19,9 +18,6 @@ from pyspark.sql import functions as F
 
 from tabstudy.functions.columns import fold_text
 
-# Dictionaries up to this many entries are broadcast to the tasks that encode rows.
-BROADCAST_MAX_ENTRIES = 1_000_000
-
 
 def index_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Index each distinct non-null value of each column: 0 for the most frequent.
@@ -53,23 +49,16 @@ def encode_categories(
     dictionary: DataFrame,
     mapping: dict[str, str],
     handle_invalid: str = "skip",
-    dictionary_size: int | None = None,
 ) -> DataFrame:
     """Add the index of each mapped column's value as a double column.
 
     ``mapping`` maps a string column to the name of its index column.  With
     ``handle_invalid='skip'`` a row whose value is null or missing from the dictionary is
     dropped; with ``'keep'`` its index is null; with ``'error'`` the job fails.
-    ``dictionary_size`` is the dictionary's row count when already known.
     """
-    if dictionary_size is None:
-        dictionary_size = dictionary.count()
-    small = dictionary_size <= BROADCAST_MAX_ENTRIES
     out = df
     for column, target in mapping.items():
         side = _dictionary_side(dictionary, column, target)
-        if small:
-            side = F.broadcast(side)
         out = out.join(side, on=F.col(column).cast("string") == F.col(f"_v_{target}"), how="left").drop(f"_v_{target}")
         if handle_invalid == "skip":
             out = out.where(F.col(target).isNotNull())

@@ -30,6 +30,14 @@ def checked_shift(col_name: str = LABEL_SOURCE, low: int = SEVERITY_MIN, high: i
     ).otherwise(col - F.lit(low))
 
 
+def require_labels(reports: DataFrame, col_name: str = LABEL_SOURCE, low: int = SEVERITY_MIN,
+                   high: int = SEVERITY_MAX) -> None:
+    """Fail if any report's label is out of range, also of reports that cleaning drops."""
+    bad = reports.where(~F.col(col_name).between(low, high)).select(ID, col_name).first()
+    if bad is not None:
+        raise ValueError(f"{col_name} must lie in {low}..{high}, found {bad[1]} in report {bad[0]}")
+
+
 def rebase_label(df: DataFrame, col_name: str = LABEL_SOURCE, low: int = SEVERITY_MIN,
                  high: int = SEVERITY_MAX) -> DataFrame:
     """Shift the label so it starts at 0, keeping its name and integer type."""
@@ -69,7 +77,6 @@ def complete_cases(df: DataFrame, features: Sequence[str] = FEATURES_25) -> Data
 def clean_reports(
     latest: DataFrame,
     dictionary: DataFrame,
-    dictionary_size: int | None = None,
     with_state: bool = False,
     features: Sequence[str] = FEATURES_25,
     with_label: bool = True,
@@ -88,12 +95,11 @@ def clean_reports(
     df = latest.withColumn(LABEL, checked_shift().cast("double")) if with_label else latest
     df = df.withColumn("Duration", duration_minutes(latest))
     required = {k: v for k, v in CATEGORY_OUTPUTS.items() if k != "State"}
-    df = encode_categories(df, dictionary, required, handle_invalid=handle_invalid, dictionary_size=dictionary_size)
+    df = encode_categories(df, dictionary, required, handle_invalid=handle_invalid)
     out_features = list(features)
     if with_state:
         df = encode_categories(df, dictionary, {"State": "StateId"},
-                               handle_invalid="keep" if handle_invalid == "skip" else handle_invalid,
-                               dictionary_size=dictionary_size)
+                               handle_invalid="keep" if handle_invalid == "skip" else handle_invalid)
         if "StateId" not in out_features:
             out_features.append("StateId")
     df = fill_defaults(df, empty_text=())

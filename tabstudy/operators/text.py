@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 
-from pyspark.ml.feature import Tokenizer, Word2Vec
+from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +18,9 @@ def tokenize(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """
     out = df
     for src, dst in columns.items():
-        filled = f"_{dst}_text"
-        out = out.withColumn(filled, F.coalesce(F.col(src), F.lit("")))
-        out = Tokenizer(inputCol=filled, outputCol=dst).transform(out).drop(filled)
+        text = F.lower(F.coalesce(F.col(src), F.lit("")))
+        tokens = F.split(F.regexp_replace(text, r"\s+$", ""), r"\s")
+        out = out.withColumn(dst, F.when(text.rlike(r"^\s+$"), F.array().cast("array<string>")).otherwise(tokens))
     return out
 
 

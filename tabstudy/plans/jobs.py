@@ -4,6 +4,10 @@ scoring landed reports, and the whole study in its batch and state variants."""
 
 from __future__ import annotations
 
+import hashlib
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,14 +37,15 @@ def refresh_cleaned(spark: SparkSession, reports: DataFrame, lines: DataFrame, o
     ``out_dir``; each is a deterministic function of the inputs, so a rerun rewrites the
     same tables.
     """
-    parsed = landed_csv.parse_landed_lines(lines)
+    parsed = landed_csv.write_parsed(lines, f"{out_dir}/parsed")
     landed_csv.quarantined_lines(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     good = landed_csv.good_report_rows(parsed)
     merge_report_redeliveries(reports, good).write.mode("overwrite").parquet(f"{out_dir}/merged")
     merged = spark.read.parquet(f"{out_dir}/merged")
+    cleaning.require_labels(merged)
     index_categories(merged, list(CATEGORY_OUTPUTS)).write.mode("overwrite").parquet(f"{out_dir}/category_dictionary")
     dictionary = spark.read.parquet(f"{out_dir}/category_dictionary")
-    cleaning.clean_reports(merged, dictionary, dictionary.count()).write.mode("overwrite").parquet(f"{out_dir}/cleaned")
+    cleaning.clean_reports(merged, dictionary).write.mode("overwrite").parquet(f"{out_dir}/cleaned")
     return spark.read.parquet(f"{out_dir}/cleaned")
 
 
@@ -100,16 +105,18 @@ def ablate(s: Study, subsets: list[str], family: str = "decision_tree", common_r
         rows.append((subset, best["trial"], best["params"], best["test_accuracy"], best["test_f1"],
                      best["n_train"], best["n_test"]))
     summary = s.spark.createDataFrame(rows, SUMMARY_SCHEMA)
-    summary.write.mode("overwrite").parquet(f"{s.out_dir}/ablation/{family}/{'-'.join(subsets)[:120]}")
+    list_key = hashlib.sha256(json.dumps(subsets).encode()).hexdigest()[:20]
+    summary.write.mode("overwrite").parquet(f"{s.out_dir}/ablation/{family}/{list_key}")
     return summary
 
 
 def explain_best_tree(s: Study, subset: str = "all") -> DataFrame:
     """Save the subset's best tuned tree, read its nodes back, and write its rules joined
-    with the per-leaf class counts of its training rows."""
+    with the per-leaf class counts of its training rows.  Each call writes a folder of its
+    own, so what an earlier call returned stays readable."""
     res = s.tune("decision_tree", subset)
     model = res.best_model()
-    base = f"{s.out_dir}/explained/{subset}"
+    base = f"{s.out_dir}/explained/{subset}/{uuid.uuid4().hex[:12]}"
     rules = explain.tree_rules(s.spark, model, s.subset_columns(subset), f"{base}/model")
     rules.write.mode("overwrite").parquet(f"{base}/tree_rules")
     rules = s.spark.read.parquet(f"{base}/tree_rules")
@@ -133,7 +140,7 @@ def score_landed(s: Study, out_dir: str) -> DataFrame:
     latest = good.groupBy(ID).agg(F.max(F.struct(*order, *[c for c in REPORT_NAMES if c != ID])).alias("_v"))
     latest = latest.select(ID, *[F.col("_v")[c].alias(c) for c in REPORT_NAMES[1:]])
     features = s.groups.features()
-    clean = cleaning.clean_reports(latest, dictionary, dictionary.count(), with_label=False)
+    clean = cleaning.clean_reports(latest, dictionary, with_label=False)
     rows = feat.assemble(cleaning.complete_cases(clean, features), features)
     scored = model.transform(rows).select(
         ID, "prediction", (F.col("prediction") + 1).cast("int").alias("predicted_severity"))
@@ -193,6 +200,8 @@ def run_preset(spark: SparkSession, folder: str, preset, out_dir: str | None = N
                s.tune("mlp", subset, None, cols)]
     for res in results:
         trial_io.write_trials(res.trials, f"{s.out_dir}/{preset.name}/trial_tables/{res.family}")
+    explain.tree_rules(spark, results[0].best_model(), cols, f"{s.out_dir}/{preset.name}/best_tree").write.mode(
+        "overwrite").parquet(f"{s.out_dir}/{preset.name}/tree_rules")
     families = compare(s, results)
     summary = []
     for sub in preset.ablation_subsets:

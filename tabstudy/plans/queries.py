@@ -139,7 +139,7 @@ def index_categories(spark: SparkSession, folder: str) -> DataFrame:
 def encode_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Dictionary indexes of each current report's source, day/night and state."""
     s = Study(spark, folder)
-    out = encode(s.latest_of(list(CATEGORY_OUTPUTS)), s.dictionary, CATEGORY_OUTPUTS, "skip", s.dictionary_size)
+    out = encode(s.latest_of(list(CATEGORY_OUTPUTS)), s.dictionary, CATEGORY_OUTPUTS, "skip")
     return out.select(ID, "SourceId", "DaytimeId", "StateId")
 
 
@@ -204,8 +204,8 @@ def _parsed(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Typed report rows of the good landed lines, written as a report table."""
     s = Study(spark, folder)
-    parsed = landed_csv.parse_landed_lines(s.lines)
     out = fresh_dir(spark, "ingest")
+    parsed = landed_csv.write_parsed(s.lines, f"{out}/parsed")
     landed_csv.good_report_rows(parsed).write.mode("overwrite").parquet(f"{out}/reports")
     landed_csv.quarantined_lines(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/reports").select(*INGEST_ORDER)

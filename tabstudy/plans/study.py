@@ -3,8 +3,9 @@
 A ``Study`` reads the report tables once per step and writes the intermediate tables
 that many steps share (the category dictionary and the cleaned table) to its output
 folder.  Later steps read those back, which cuts lineage and avoids recomputing the
-latest-version aggregation for every feature subset.  Steps that are already written in
-the folder are read back rather than recomputed, so the folder must belong to one input.
+latest-version aggregation for every feature subset.  Steps already written in the folder are
+read back.  The default folder belongs to the present content of the input tables, so
+changed tables start afresh; a folder given by the caller must belong to one input.
 """
 
 from __future__ import annotations
@@ -15,39 +16,27 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tabstudy.functions.metrics import accuracy, confusion_counts, weighted_f1
 from tabstudy.operators import cleaning, features as feat, models as M, tuning
 from tabstudy.operators.categories import index_categories, nominal
 from tabstudy.operators.versions import latest_report_versions
-from tabstudy.schema import CATEGORY_OUTPUTS, FEATURES_25, ID, INGESTED_AT, LABEL
-
-# Rows per partition that model fits read; smaller partitions add task overhead.  A
-# search runs several fits at once, so its partitions are larger.
-ROWS_PER_FIT_PARTITION = 10_000
-ROWS_PER_SEARCH_PARTITION = 50_000
+from tabstudy.schema import CATEGORY_OUTPUTS, FEATURES_25, ID, INGESTED_AT, LABEL, LABEL_SOURCE, NUM_CLASSES
 
 # Report columns the cleaned table is derived from.
 CLEAN_INPUTS = ["Severity", "Source", "Sunrise_Sunset", "State", "Start_Time", "End_Time"] + [
     c for c in FEATURES_25 if c not in ("SourceId", "DaytimeId", "Duration")]
-from tabstudy.session import input_key, run_dir
+from tabstudy.session import input_key, is_finished, run_dir
 from tabstudy.sources import tables
 
 
-def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+INPUT_TABLES = ("crash_reports", "report_csv_lines", "feature_groups")
 
 
 def write_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` unless a finished write is already there; read it back."""
-    found = read_if_written(spark, path)
-    if found is not None:
-        return found
-    df.write.mode("overwrite").parquet(path)
+    if not is_finished(spark, path):
+        df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -56,13 +45,15 @@ class Study:
 
     def __init__(self, spark: SparkSession, folder: str, out_dir: str | None = None,
                  parallelism: int | None = None, handle_invalid: str = "skip",
-                 validation_share: float | None = None):
+                 validation_share: float | None = None, fit_partitions: int | None = None):
         self.spark = spark
         self.folder = folder
-        self.out_dir = out_dir or run_dir(spark, "study", input_key(folder))
+        self.out_dir = out_dir or run_dir(spark, "study", input_key(spark, folder, INPUT_TABLES))
         # Concurrent fits per search: small fits are bound by job overhead, so several
         # share the cluster; the pool never exceeds the session's parallelism or 8.
         self.parallelism = parallelism or max(2, min(8, spark.sparkContext.defaultParallelism))
+        # Partitions that each fit reads; by default the cores are shared among concurrent fits.
+        self.fit_partitions = fit_partitions
         self.handle_invalid = handle_invalid
         self.validation_share = validation_share
 
@@ -101,19 +92,19 @@ class Study:
                           f"{self.out_dir}/category_dictionary")
 
     @cached_property
-    def dictionary_size(self) -> int:
-        return self.dictionary.count()
-
-    @cached_property
-    def state_levels(self) -> int:
-        return self.dictionary.where(F.col("column_name") == "State").count()
+    def levels(self) -> dict[str, int]:
+        """The number of values of each category column."""
+        counts = self.dictionary.groupBy("column_name").count().collect()  # one row per category column
+        return {CATEGORY_OUTPUTS[r.column_name]: r["count"] for r in counts}
 
     def clean(self, with_state: bool = False) -> DataFrame:
         """The cleaned table (written once); ``with_state`` adds StateId."""
         name = ("cleaned_with_state" if with_state else "cleaned") + (
             "" if self.handle_invalid == "skip" else f"_{self.handle_invalid}")
-        df = cleaning.clean_reports(self.latest_of(CLEAN_INPUTS), self.dictionary, self.dictionary_size,
-                                    with_state=with_state, handle_invalid=self.handle_invalid)
+        if not is_finished(self.spark, f"{self.out_dir}/{name}"):
+            cleaning.require_labels(self.latest_of([LABEL_SOURCE]))
+        df = cleaning.clean_reports(self.latest_of(CLEAN_INPUTS), self.dictionary, with_state=with_state,
+                                    handle_invalid=self.handle_invalid)
         return write_once(self.spark, df, f"{self.out_dir}/{name}")
 
     # -- model inputs -----------------------------------------------------------------
@@ -121,43 +112,24 @@ class Study:
         return [c for c, _ in self.groups.subsets()[subset]]
 
     def max_bins(self, columns: list[str]) -> int:
-        return max(32, self.state_levels) if "StateId" in columns else 32
+        return max([32, *(n for c, n in self.levels.items() if c in columns)])
 
     def model_rows(self, columns: list[str], complete_in: list[str] | None = None,
                    for_search: bool = False) -> DataFrame:
         """Rows complete in ``columns`` with ``features``, ``label`` and ``split``.
 
-        StateId, when used, is marked categorical with as many levels as the dictionary
-        lists for State, so trees split it as a category.
+        Indexed categories are marked as such, with as many levels as the dictionary lists, so
+        trees split them as categories.  The label is marked with all its classes, so models
+        know them even if the training rows lack one.
         """
         required = list(dict.fromkeys(list(columns) + list(complete_in or [])))
         base = self.clean(with_state="StateId" in required)
         rows = cleaning.complete_cases(base, required).where(F.col(LABEL).isNotNull())
-        if "StateId" in columns:
-            rows = rows.withColumn("StateId", nominal("StateId", self.state_levels))
-        rows = feat.assemble(rows, columns).select(ID, LABEL, "features")
-        return feat.train_test_split(self._fit_layout(rows, base.count(), for_search),
-                                     validation_share=self.validation_share)
-
-    def _fit_layout(self, rows: DataFrame, n_rows: int, for_search: bool = False) -> DataFrame:
-        """Partitions sized for model fitting.
-
-        Each fit runs several jobs per iteration, so tiny partitions cost more in task
-        overhead than they gain; they are merged without a shuffle.  A search runs several
-        fits at once and wants about ``ROWS_PER_SEARCH_PARTITION`` rows per partition; a
-        single fit has the cluster to itself and wants up to one partition per core, of at
-        least ``ROWS_PER_FIT_PARTITION`` rows.  Few, large partitions are spread (by id,
-        reproducibly); partitions that are already large, as on a big cluster, are kept.
-        """
-        current = rows.rdd.getNumPartitions()
-        per_partition = ROWS_PER_SEARCH_PARTITION if for_search else ROWS_PER_FIT_PARTITION
-        wanted = max(1, -(-n_rows // per_partition))
-        if current > 1 and n_rows < per_partition * current and wanted < current:
-            return rows.coalesce(wanted)
-        spread = min(self.spark.sparkContext.defaultParallelism, wanted)
-        if current < spread:
-            return rows.repartition(spread, ID)
-        return rows
+        rows = rows.withColumns({c: nominal(c, n) for c, n in self.levels.items() if c in columns})
+        rows = feat.assemble(rows, columns).select(ID, nominal(LABEL, NUM_CLASSES), "features")
+        cores = self.spark.sparkContext.defaultParallelism
+        parts = self.fit_partitions or max(1, cores // (self.parallelism if for_search else 1))
+        return feat.train_test_split(rows.repartition(parts, ID), validation_share=self.validation_share)
 
     def model_config(self, columns: list[str]) -> M.ModelConfig:
         return M.ModelConfig(max_bins=self.max_bins(columns))

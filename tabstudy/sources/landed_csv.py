@@ -54,7 +54,7 @@ def split_fields(text: Column) -> Column:
     """The line's fields, unquoted, with empty fields as null; null if it is not valid CSV."""
     raw = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
     unquoted = F.transform(raw, lambda f: F.when(
-        f.startswith('"'), F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')
+        f.startswith('"'), F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')
     ).otherwise(f))
     cleaned = F.transform(unquoted, lambda f: F.when(f == "", F.lit(None).cast("string")).otherwise(f))
     return F.when(text.rlike(LINE_PATTERN), cleaned)
@@ -63,8 +63,7 @@ def split_fields(text: Column) -> Column:
 def _typed_check(dtype: T.DataType, value: Column) -> tuple[str | None, Column]:
     """(reason, condition that the non-null value is malformed) for a typed column."""
     if isinstance(dtype, T.IntegerType):
-        return "bad_severity", value.isNotNull() & (
-            ~value.rlike(INT_PATTERN) | value.try_cast("int").isNull())
+        return "bad_severity", value.isNull() | ~value.rlike(INT_PATTERN) | value.try_cast("int").isNull()
     if isinstance(dtype, T.DoubleType):
         return "bad_number", value.isNotNull() & ~value.rlike(DOUBLE_PATTERN)
     if isinstance(dtype, T.BooleanType):
@@ -134,6 +133,12 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def write_parsed(lines: DataFrame, path: str) -> DataFrame:
+    """Parse ``lines`` once, write every line with its reason, and read that table back."""
+    parse_landed_lines(lines).write.parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
+
 def good_report_rows(parsed: DataFrame) -> DataFrame:
     """Typed rows of the good lines: file_name, line_no, the 46 columns, ingested_at."""
     return parsed.where(F.col("reason").isNull()).select(

@@ -10,10 +10,9 @@ each batch overwrites its own ``batch_id=<n>`` folder of the report table and of
 quarantine table.  A batch replayed after a stop rewrites the same folder with the same
 rows, so no line is lost or written twice across restarts.
 
-Running counts per (Severity, Source) are a second stream that reads the report table as
-it grows.  Its state is keyed by (Severity, Source, ID), so the exact number of distinct
-ids is kept without holding any group's ids in one place; each batch writes the keys it
-updated, and the current counts are the latest value of every key.
+Running counts per (Severity, Source) come from the same batches: each writes its number of
+lines per (Severity, Source, ID) to its own folder, which a replay overwrites too.  Summing
+them gives exact counts of lines and of distinct ids.
 """
 
 from __future__ import annotations
@@ -33,8 +32,12 @@ REPORT_ROWS_SCHEMA = T.StructType(
 
 
 def start_ingest(spark: SparkSession, landing_dir: str, table_dir: str, quarantine_dir: str,
-                 checkpoint_dir: str, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the ingest stream; with ``available_now`` it stops after the files present."""
+                 checkpoint_dir: str, counts_dir: str | None = None, files_per_batch: int = 1000,
+                 available_now: bool = True) -> StreamingQuery:
+    """Start the ingest stream; with ``available_now`` it stops after the files present.
+
+    With ``counts_dir`` each batch also writes its counts there, for ``current_class_counts``.
+    """
     source = (spark.readStream.schema(LINES_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch)
               .option("recursiveFileLookup", "true")
@@ -45,6 +48,9 @@ def start_ingest(spark: SparkSession, landing_dir: str, table_dir: str, quaranti
         try:
             good_report_rows(parsed).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
             quarantined_lines(parsed).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+            if counts_dir:
+                counts = good_report_rows(parsed).groupBy("Severity", "Source", "ID").agg(F.count("*").alias("n_lines"))
+                counts.write.mode("overwrite").parquet(f"{counts_dir}/batch_id={batch_id}")
         finally:
             parsed.unpersist()
 
@@ -62,28 +68,10 @@ def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
     return spark.read.parquet(quarantine_dir).drop("batch_id")
 
 
-def start_class_counts(spark: SparkSession, table_dir: str, counts_dir: str, checkpoint_dir: str,
-                       files_per_batch: int = 1000, available_now: bool = True) -> StreamingQuery:
-    """Start the running-count stream over the ingested report table."""
-    rows = (spark.readStream.schema(REPORT_ROWS_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(table_dir))
-    per_id = rows.groupBy("Severity", "Source", "ID").agg(F.count(F.lit(1)).alias("n_lines"))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{counts_dir}/batch_id={batch_id}")
-
-    writer = (per_id.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint_dir))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
-
-
 def current_class_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
-    """Counts per (Severity, Source) from the latest value of every (Severity, Source, ID)."""
-    updates = spark.read.parquet(counts_dir)
-    latest = updates.groupBy("Severity", "Source", "ID").agg(F.max_by("n_lines", "batch_id").alias("n_lines"))
-    return latest.groupBy("Severity", "Source").agg(
+    """Lines and distinct ids per (Severity, Source) over all batches so far."""
+    per_id = spark.read.parquet(counts_dir).groupBy("Severity", "Source", "ID").agg(F.sum("n_lines").alias("n_lines"))
+    return per_id.groupBy("Severity", "Source").agg(
         F.sum("n_lines").cast("bigint").alias("n_lines"),
         F.count(F.lit(1)).cast("bigint").alias("n_ids"),
     )
