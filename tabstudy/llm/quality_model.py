@@ -172,7 +172,9 @@ def rating(quality: Column, toxic: Column) -> Column:
     return F.when(toxic == 1, 0).when(quality == 0, 1).when((quality == 1) & (toxic == 0), 2)
 
 
-def rate_documents(docs: DataFrame, labels: DataFrame) -> GradeModel:
-    """Fit the model of toxic, poor and good texts on the labelled documents."""
+def rate_documents(docs: DataFrame, labels: DataFrame, max_rated: int = 10_000) -> GradeModel:
+    """Fit the model of toxic, poor and good texts on at most ``max_rated`` labelled documents."""
     rated = labels.select("doc_id", rating(F.col("quality"), F.col("toxic")).alias("grade")).where("grade is not null")
-    return fit_grades(docs.select("doc_id", "text").join(rated, "doc_id"), grades=3)
+    sample = rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rated)
+    # The sample is bounded, so it goes to the texts instead of the texts to it.
+    return fit_grades(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), 3, max_rated)
