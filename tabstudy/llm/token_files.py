@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 TOKEN_SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 DOCS_PER_SLICE = 1000
-# Distinct words whose ids a Python worker remembers: about 200 MB.
-WORD_MEMORY = 1_000_000
+# Distinct words that each of the two generations of a worker's word memory holds: about 70 MB.
+WORD_MEMORY = 350_000
 
 
 class WordEncoder:
@@ -37,15 +37,39 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.memory: dict[str, np.ndarray] = {}
+        self.memory: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.by_word = all(
             self._whole([text])[0].tolist() == [i for w in self._whole(text.lower().replace("\n", " ").split(" "))
                                                 for i in w.tolist()]
             for text in self.PROBES)
+        # Plain words then often need neither normalising nor splitting, only the model.
+        self.plain = self.by_word and all(
+            self._whole([w])[0].tolist() == self._model_ids(w) for w in ("a", "word", "tokenizers", "qzxwvk"))
+
+    def _model_ids(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word)]
 
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _recall(self, words: list[str]) -> list[bytes]:
+        """The ids of each word as bytes; words not used for long are forgotten."""
+        if len(self.memory) > WORD_MEMORY:
+            self.older, self.memory = self.memory, {}
+        other = []
+        for word in words:
+            if word not in self.memory:
+                ids = self.older.get(word)
+                if ids is None and self.plain and word.isascii() and word.isalpha():
+                    ids = np.array(self._model_ids(word), np.int32).tobytes()
+                if ids is None:
+                    other.append(word)
+                else:
+                    self.memory[word] = ids
+        self.memory.update(zip(other, (ids.tobytes() for ids in self._whole(other))))
+        return [self.memory[w] for w in words]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, and the number of ids of each text."""
         if not self.by_word:
@@ -54,14 +78,8 @@ class WordEncoder:
         spaced = pc.replace_substring(pc.ascii_lower(texts), "\n", " ")
         words = pc.split_pattern(spaced, " ")
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.memory) > WORD_MEMORY:
-            self.memory.clear()
-        new = [w for w in distinct if w not in self.memory]
-        self.memory.update(zip(new, self._whole(new)))
-        ids = [self.memory[w] for w in distinct]
-        sizes = np.array([len(x) for x in ids], np.int64)
-        flat = np.concatenate([np.empty(0, np.int32), *ids])
+        ids = self._recall(coded.dictionary.to_pylist())
+        sizes, flat = np.array([len(x) // 4 for x in ids], np.int64), np.frombuffer(b"".join(ids), np.int32)
         at = coded.indices.to_numpy(zero_copy_only=False)
         counts = sizes[at]
         ends = np.cumsum(counts)
