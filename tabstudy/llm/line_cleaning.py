@@ -16,6 +16,13 @@ WINDOW = 8
 #: Phrases that mark a line as boilerplate of a web page.
 BOILERPLATE = ("accept cookies", "all rights reserved", "click here", "enable javascript", "privacy policy",
                "share this", "sign up", "skip to content", "subscribe to", "terms of service", "terms of use")
+PHRASE = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(BOILERPLATE)})(?![\p{{L}}\p{{N}}])"
+#: Lines with more words are prose, whatever phrases they hold.
+SHORT_LINE = 12
+#: Quoted passages: French, German and Swedish guillemets.
+QUOTED = r"«[^«»]*»|»[^«»]*«|(?<!\S)»(?=\S)[^«»]*(?<=\S)»|‹[^‹›]*›|›[^‹›]*‹"
+#: The end of a sentence or quotation; a closing guillemet may follow a full stop.
+ENDING = r"(?:[.!?:;…。！？\"'”’)\]][\s\p{Z}]*[»«›‹]?|«[^«»]+»|»[^«»]+«)\s*$"
 
 
 def _windows_repeated(words: Column) -> Column:
@@ -56,15 +63,29 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
                               .cast("long")).drop("sorted")
 
 
+def _mostly_boilerplate(line: Column) -> Column:
+    """Whether known phrases make up most words of a short line; numbers do not count as words."""
+    words = lambda c: F.regexp_count(c, F.lit(r"\p{L}+"))
+    lower = F.lower(line)
+    return (lower.rlike(PHRASE) & (words(line) <= SHORT_LINE)
+            & (2 * words(F.regexp_replace(lower, PHRASE, " ")) < words(line)))
+
+
+def _navigation_bar(line: Column) -> Column:
+    """Whether two or more separators part a line into short items; quotation marks are none."""
+    bare = F.regexp_replace(line, QUOTED, " quoted ")
+    separators = F.regexp_count(bare, F.lit("[|»›•]+"))
+    return (line.rlike("[|»›•][^|»›•]+[|»›•]") & (separators >= 2)
+            & (F.regexp_count(bare, F.lit(r"[^\s|»›•]+")) <= 3 * (separators + 1)))
+
+
 def bad_line(line: Column, min_words: int = 5) -> Column:
     """Whether a line is navigation, boilerplate, symbol noise, shouting or a loose fragment."""
     letters = F.greatest(F.length(line), F.lit(1))
     symbols = F.length(line) - F.length(F.translate(line, SYMBOLS, ""))
-    phrase = F.lower(line).rlike("|".join(BOILERPLATE))
-    bar = line.rlike(r"\S\s*[|»›•]\s*\S") | line.rlike(r"[|»›•]\s*$")
     shouting = (F.upper(line) == line) & (F.lower(line) != line) & (F.length(line) >= 20)
-    fragment = ~line.rlike(r"[.!?:;…。！？\"'”’)\]]\s*$") & (F.size(F.split(F.trim(line), SPACES)) < min_words)
-    return phrase | bar | (symbols > 0.05 * letters) | shouting | fragment
+    fragment = ~line.rlike(ENDING) & (F.size(F.split(F.trim(line), SPACES)) < min_words)
+    return _mostly_boilerplate(line) | _navigation_bar(line) | (symbols > 0.05 * letters) | shouting | fragment
 
 
 def judge(docs: DataFrame, max_lost: float = 0.5, text_col: str = "text") -> DataFrame:

@@ -226,6 +226,22 @@ def test_cleaning_counts_and_verdicts(spark, docs, rows, empty):
     assert line_cleaning.clean(empty).count() == 0
 
 
+def test_prose_with_phrases_and_quotation_marks_is_kept(spark):
+    good = ["The design updates were finished before the summer began.", "Many of us share this view.",
+            "Before the course starts, everyone has to sign up at the front desk and bring a pen.",
+            "Il a dit « bonjour » et partit.", "Il a dit « bonjour » puis « bonsoir » et partit.", "« Bonjour ! »",
+            "Er sagte »guten Tag« und dann »auf Wiedersehen« und ging.", "»Hej», sade han, »kom in».",
+            "The choice a | b is written with one bar in most of the textbooks that we have used."]
+    # Made-up page furniture.
+    bad = ["All rights reserved.", "© 2024 Acme. All rights reserved.", "Please sign up.", "Terms of use, privacy policy.",
+           "Home | News | Contact", "Home » News » Sports and games.", "Start • Shop • Help.", "Read more »"]
+    lines = spark.createDataFrame([(x,) for x in good + bad], "line string")
+    got = {r.line: r.bad for r in lines.select("line", line_cleaning.bad_line(lines.line).alias("bad")).collect()}
+    assert got == dict.fromkeys(good, False) | dict.fromkeys(bad, True)
+    text = " ".join(good)
+    assert line_cleaning.clean(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().text == text
+
+
 def test_grades_of_held_out_documents(spark, data_dir, docs, empty):
     folder = os.path.join(data_dir, "sf0.1")
     texts, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
