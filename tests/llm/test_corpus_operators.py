@@ -10,7 +10,9 @@ import numpy as np
 import pytest
 import xxhash
 
-from tabstudy.llm import language, line_cleaning, mixing, packing, quality_model, sharding, simhash, token_files
+from tabstudy.llm import (
+    language, licences, line_cleaning, mixing, packing, quality_model, sharding, simhash, token_files,
+)
 from tabstudy.llm.components import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard int"
@@ -254,3 +256,28 @@ def test_grades_of_held_out_documents(spark, data_dir, docs, empty):
     assert sum(r.at_least[1] < 0.5 for r in toxic) >= 0.8 * len(toxic) > 0
     assert all(r.at_least[0] >= r.at_least[1] for r in model.grade(docs).collect())
     assert model.select(empty).count() == 0 and model.select(docs).columns == docs.columns
+
+
+def test_wrapped_licence_notices_are_found_once(spark, docs):
+    headers = {
+        "gpl": ["This program is free software: you can redistribute it and/or modify",
+                "it under the terms of the GNU General Public License as published by",
+                "the Free Software Foundation, either version 3 of the License, or", "(at your option) any later version."],
+        "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public",
+                "License, v. 2.0. If a copy of the MPL was not distributed with this",
+                "file, You can obtain one at https://mozilla.org/MPL/2.0/."],
+        "apache": ['Licensed under the Apache License, Version 2.0 (the "License");',
+                   "you may not use this file except in compliance with the License."],
+        "cc-by-sa": ["This work is licensed under a Creative Commons", "Attribution-ShareAlike 4.0 License."],
+        "mit": ["Permission is hereby granted, free of charge, to any person", "obtaining a copy of this software and",
+                'associated documentation files (the "Software"), to deal'],
+    }
+    gpl2 = [headers["gpl"][0].replace("software:", "software;"), headers["gpl"][1],
+            "the Free Software Foundation; either version 2 of the License, or"]
+    cases = [*headers.items(), ("gpl", gpl2)]
+    texts = [(i, "\n".join(["ban ken list.", "", *(f" * {x}" for x in lines), "", "mor sun."]))
+             for i, (_, lines) in enumerate(cases)]
+    # The same id twice: each row has its own notice.
+    found = licences.fit_licences(docs).scan(spark.createDataFrame(texts + texts[:1], "doc_id long, text string"))
+    got = sorted((r.doc_id, r.family, r.paragraph) for r in found.where("confirmed").collect())
+    assert got == sorted((i, family, 2) for i, (family, _) in [(0, cases[0]), *enumerate(cases)])
