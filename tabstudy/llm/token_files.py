@@ -27,8 +27,8 @@ WORD_MEMORY = 350_000
 class WordEncoder:
     """Encodes texts, and each distinct word only once if the tokenizer allows it.
 
-    It does when spaces always end a token and capital letters do not matter; texts then
-    have the ids of their words, one after another.  Any other tokenizer encodes whole texts.
+    It does when spaces always end a token; texts then have the ids of their words, one after
+    another.  Any other tokenizer encodes whole texts.
     """
 
     PROBES = ("a b", "Some Words, and  more.", "x 1 's\n't (y)", " lead", "trail ", "é Été !! ?")
@@ -39,13 +39,16 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.memory: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.by_word = all(
-            self._whole([text])[0].tolist() == [i for w in self._whole(text.lower().replace("\n", " ").split(" "))
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.by_word = not any(c.isspace() for t in added for c in t) and all(
+            self._whole([text])[0].tolist() == [i for w in self._whole(text.replace("\n", " ").split(" "))
                                                 for i in w.tolist()]
             for text in self.PROBES)
-        # Plain words then often need neither normalising nor splitting, only the model.
-        self.plain = self.by_word and all(
-            self._whole([w])[0].tolist() == self._model_ids(w) for w in ("a", "word", "tokenizers", "qzxwvk"))
+        # Words of ASCII letters then often need only lower case and the model.  All others go to
+        # the tokenizer as they are: it looks for special tokens and composes accents first.
+        self.plain = self.by_word and not any(t.isascii() and t.isalpha() for t in added) and all(
+            self._whole([w])[0].tolist() == self._model_ids(w.lower())
+            for w in ("a", "word", "Tokenizers", "QZXWVK"))
 
     def _model_ids(self, word: str) -> list[int]:
         return [t.id for t in self.tokenizer.model.tokenize(word)]
@@ -62,7 +65,7 @@ class WordEncoder:
             if word not in self.memory:
                 ids = self.older.get(word)
                 if ids is None and self.plain and word.isascii() and word.isalpha():
-                    ids = np.array(self._model_ids(word), np.int32).tobytes()
+                    ids = np.array(self._model_ids(word.lower()), np.int32).tobytes()
                 if ids is None:
                     other.append(word)
                 else:
@@ -75,7 +78,7 @@ class WordEncoder:
         if not self.by_word:
             ids = self._whole(texts.to_pylist())
             return np.concatenate([np.empty(0, np.int32), *ids]), np.array([len(x) for x in ids], np.int64)
-        spaced = pc.replace_substring(pc.ascii_lower(texts), "\n", " ")
+        spaced = pc.replace_substring(texts, "\n", " ")
         words = pc.split_pattern(spaced, " ")
         coded = words.flatten().dictionary_encode()
         ids = self._recall(coded.dictionary.to_pylist())

@@ -73,6 +73,18 @@ def test_tokenizer_that_keeps_spaces_encodes_whole_texts():
     assert ids.tolist() == encoder.tokenizer.encode("Two  words").ids and counts.tolist() == [len(ids), 0]
 
 
+def test_words_have_the_ids_of_the_whole_text():
+    import pyarrow as pa
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    # Made-up texts: control tokens in either case, and capitals with combining marks.
+    texts = ["a <|EndOfText|> b", "a <|endoftext|> b", "x<|STARTOFTEXT|>", "H\u0331amid T\u0308 E\u0301t\u00e9", "The THE the"]
+    ids, counts = encoder.encode(pa.array(texts))
+    want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert encoder.by_word and encoder.plain
+    assert counts.tolist() == [len(w) for w in want] and ids.tolist() == [i for w in want for i in w]
+
+
 def test_language_of_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     model = language.fit_profiles(docs.where("doc_id % 5 <> 0"), per_language=100)
