@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabstudy.llm import line_cleaning, mixing, packing, quality_model, simhash
+from tabstudy.llm.queries import word_tokenizer
 from tabstudy.llm.storage import settle
 
 
@@ -35,7 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents with their text, each placed in a training sequence."""
-    return packing.pack(docs, with_text=True)
+    return packing.pack(docs, word_tokenizer(), with_text=True)
 
 
 STAGES = [

@@ -58,7 +58,7 @@ def fit_exponent(sources: DataFrame, max_repeats: float | None = 2.0, min_entrop
 
 def mix(docs: DataFrame, keep: list[str] | None = None, max_repeats: float | None = 2.0,
         min_entropy: float | None = None, budget: int | None = None, id_col: str = "doc_id",
-        text_col: str = "text", source_col: str = "source") -> DataFrame:
+        text_col: str = "text", source_col: str = "source", tokens_col: str | None = None) -> DataFrame:
     """One row for each use of a document in the mixture.
 
     Returns the columns ``keep`` (all by default) inside ``doc``, with ``n_tokens``, the
@@ -66,10 +66,13 @@ def mix(docs: DataFrame, keep: list[str] | None = None, max_repeats: float | Non
     ordered by it, the sources run side by side in the proportions of their weights.  Without
     ``budget`` the mixture is the smallest one that uses every document; with it, it has
     about that many tokens, and sources may be cut.  Null is a source of its own, and empty
-    texts count one token.
+    texts count one token.  ``tokens_col`` holds each document's number of tokens, such as
+    ``n_tokens`` of its token file; without it, words are counted instead.
     """
     blocks = max(1, -(-docs.count() // DOCS_PER_BLOCK))
     tokens = count_tokens(F.col(text_col))
+    if tokens_col is not None:
+        tokens = F.greatest(F.col(tokens_col).cast("long"), F.lit(1))
     order = F.xxhash64(F.col(id_col), F.length(F.col(text_col)))
     rows = docs.select(
         F.struct(*(keep or docs.columns)).alias("doc"), tokens.alias("n_tokens"), order.alias("order"),

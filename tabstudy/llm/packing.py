@@ -8,28 +8,21 @@ from one source and never two documents with the same text.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
+from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabstudy.llm.mixing import count_tokens
+from tabstudy.llm.token_files import DOCS_PER_SLICE, shared_encoder
 
 DOCS_PER_CHUNK = 4000
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PIECE_FIELDS = [("sequence_id", pa.int64()), ("offset", pa.int32()), ("doc_id", pa.int64()), ("piece", pa.int32()),
                 ("start", pa.int64()), ("n_tokens", pa.int32())]
 
 
-def _cut(text: str, capacity: int) -> list[str]:
-    """``text`` in runs of ``capacity`` words; the last may hold only the end of the document."""
-    words = [m.start() for m in WORD.finditer(text)]
-    cuts = [0, *words[capacity::capacity], len(text)]
-    return [text[a:b] for a, b in zip(cuts, cuts[1:])] + [""] * (len(words) % capacity == 0)
-
-
 def best_fit(lengths: list[int], sources: list[int], clusters: list[int | None], capacity: int,
              per_source: int) -> list[tuple[int, int]]:
     """The sequence and offset of each piece; pieces should come longest first.
@@ -66,42 +59,61 @@ def best_fit(lengths: list[int], sources: list[int], clusters: list[int | None],
     return places
 
 
-def pack(docs: DataFrame, capacity: int = 2048, per_source: int = 2, with_text: bool = False,
+def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, per_source: int = 2, with_text: bool = False,
          id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """Every piece of every document with its place: one row per piece.
 
     Returns ``sequence_id, offset, doc_id, piece, start, n_tokens`` and, on request, the
-    piece's ``text``.  Lengths count words and one token for the end of the document.
-    ``start`` is the piece's first token in its document.  Documents are packed in chunks of
+    piece's ``text``.  Lengths count the tokenizer's ids and one for the end of the document.
+    ``start`` is the piece's first token in its document; pieces end between words where they can.  Documents are packed in chunks of
     about ``DOCS_PER_CHUNK``, so no task grows with the table.  Null and empty texts take one
     token; null is a source of its own; repeated rows all get places, in separate sequences.
     """
     chunks = max(1, -(-docs.count() // DOCS_PER_CHUNK))
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    with open(tokenizer_path, encoding="utf-8") as file:
+        tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
     rows = docs.select(
-        F.col(id_col).cast("long").alias("doc_id"), count_tokens(text).alias("length"),
+        F.col(id_col).cast("long").alias("doc_id"),
         F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")).alias("source"),
-        F.xxhash64(text).alias("cluster"), *([text.alias("text")] if with_text else []))
+        F.xxhash64(text).alias("cluster"), text.alias("text"))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = shared_encoder(tokenizer.value)
+        for batch in batches:
+            for k in range(0, batch.num_rows, DOCS_PER_SLICE):
+                part = batch.slice(k, DOCS_PER_SLICE)
+                tokens, chars = zip(*encoder.cut(part.column("text"), capacity))
+                columns = {c: part.column(c) for c in ("doc_id", "source", "cluster")}
+                columns["pieces"] = pa.array(tokens, pa.list_(pa.int32()))
+                if with_text:
+                    columns |= {"chars": pa.array(chars, pa.list_(pa.int32())), "text": part.column("text")}
+                yield pa.RecordBatch.from_pydict(columns)
+
+    measured = rows.mapInArrow(measure, "doc_id long, source string, cluster long, pieces array<int>"
+                               + ", chars array<int>, text string" * with_text)
     chunk = F.pmod(F.xxhash64("doc_id", "cluster"), F.lit(chunks))
 
     def run(group: pa.Table) -> pa.Table:
         columns = group.to_pydict()
-        ids, lengths, clusters = columns["doc_id"], columns["length"], columns["cluster"]
+        ids, clusters = columns["doc_id"], columns["cluster"]
         numbers = {s: i for i, s in enumerate(dict.fromkeys(columns["source"]))}
         # Only texts that occur twice in the chunk can be in conflict.
         repeated = {c: i for i, c in enumerate(c for c, n in Counter(clusters).items() if n > 1)}
-        pieces = [(i, start, min(capacity, n - start)) for i, n in enumerate(lengths) for start in range(0, n, capacity)]
+        pieces = [(i, end - n, n, k) for i, sizes in enumerate(columns["pieces"])
+                  for k, (n, end) in enumerate(zip(sizes, accumulate(sizes)))]
         pieces.sort(key=lambda p: (-p[2], ids[p[0]] or 0, clusters[p[0]], p[1]))
         places = best_fit([p[2] for p in pieces], [numbers[columns["source"][p[0]]] for p in pieces],
                           [repeated.get(clusters[p[0]]) for p in pieces], capacity, per_source)
         base = columns["chunk"][0] << 32
         out = {"sequence_id": [base + b for b, _ in places], "offset": [o for _, o in places],
-               "doc_id": [ids[i] for i, _, _ in pieces], "piece": [start // capacity for _, start, _ in pieces],
-               "start": [start for _, start, _ in pieces], "n_tokens": [n for _, _, n in pieces]}
+               "doc_id": [ids[i] for i, *_ in pieces], "piece": [k for *_, k in pieces],
+               "start": [start for _, start, *_ in pieces], "n_tokens": [n for _, _, n, _ in pieces]}
         if with_text:
-            cut = [_cut(t, capacity) if n > capacity else [t] for t, n in zip(columns["text"], lengths)]
-            out["text"] = [cut[i][start // capacity] for i, start, _ in pieces]
+            cut = [[t[end - n:end] for n, end in zip(sizes, accumulate(sizes))]
+                   for t, sizes in zip(columns["text"], columns["chars"])]
+            out["text"] = [cut[i][k] for i, *_, k in pieces]
         return pa.table(out, schema=pa.schema(PIECE_FIELDS + [("text", pa.string())] * with_text))
 
     schema = "sequence_id long, offset int, doc_id long, piece int, start long, n_tokens int" + ", text string" * with_text
-    return rows.withColumn("chunk", chunk).groupBy("chunk").applyInArrow(run, schema)
+    return measured.withColumn("chunk", chunk).groupBy("chunk").applyInArrow(run, schema)

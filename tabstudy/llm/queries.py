@@ -15,6 +15,11 @@ from tabstudy.session import fresh_dir
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
+def word_tokenizer() -> str:
+    """The path of the word tokenizer."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
@@ -22,7 +27,7 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents' token ids and describe each document as read back from the files."""
     path = fresh_dir(spark, "corpus", "tokens")
-    token_files.write_tokens(_documents(spark, folder), path, os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
+    token_files.write_tokens(_documents(spark, folder), path, word_tokenizer())
     return token_files.checksums(token_files.read_tokens(spark, path))
 
 
@@ -72,7 +77,7 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The training sequence and offset of every piece of every document."""
-    return packing.pack(_documents(spark, folder))
+    return packing.pack(_documents(spark, folder), word_tokenizer())
 
 
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,18 +73,21 @@ class WordEncoder:
         self.memory.update(zip(other, (ids.tobytes() for ids in self._whole(other))))
         return [self.memory[w] for w in words]
 
+    def _words(self, texts: pa.Array) -> tuple[pa.ListArray, list[bytes], np.ndarray, np.ndarray]:
+        """The words of each text, the ids and sizes of the distinct words, and each word's place there."""
+        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = words.flatten().dictionary_encode()
+        ids = self._recall(coded.dictionary.to_pylist())
+        sizes = np.array([len(x) // 4 for x in ids], np.int64)
+        return words, ids, sizes, coded.indices.to_numpy(zero_copy_only=False)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, and the number of ids of each text."""
         if not self.by_word:
             ids = self._whole(texts.to_pylist())
             return np.concatenate([np.empty(0, np.int32), *ids]), np.array([len(x) for x in ids], np.int64)
-        spaced = pc.replace_substring(texts, "\n", " ")
-        words = pc.split_pattern(spaced, " ")
-        coded = words.flatten().dictionary_encode()
-        ids = self._recall(coded.dictionary.to_pylist())
-        sizes, flat = np.array([len(x) // 4 for x in ids], np.int64), np.frombuffer(b"".join(ids), np.int32)
-        at = coded.indices.to_numpy(zero_copy_only=False)
-        counts = sizes[at]
+        words, ids, sizes, at = self._words(texts)
+        flat, counts = np.frombuffer(b"".join(ids), np.int32), sizes[at]
         ends = np.cumsum(counts)
         # Token k of word w lies at the word's start in ``flat`` plus k.
         shift = (np.cumsum(sizes) - sizes)[at] - (ends - counts)
@@ -93,9 +96,50 @@ class WordEncoder:
         bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
         return out, np.diff(before[bounds])
 
+    def _inside(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens and characters of the smallest parts of ``text`` that end both a token and a character."""
+        offsets = np.array(self.tokenizer.encode(text, add_special_tokens=False).offsets, np.int64).reshape(-1, 2)
+        first = np.flatnonzero(offsets[1:, 0] >= np.maximum.accumulate(offsets[:, 1])[:-1]) + 1
+        return (np.diff(np.concatenate([[0], first, [len(offsets)]])),
+                np.diff(np.concatenate([[0], offsets[first, 0], [len(text)]])))
+
+    def cut(self, texts: pa.Array, capacity: int) -> list[tuple[list[int], list[int]]]:
+        """The tokens and the characters of each piece of each text, of at most ``capacity`` tokens.
+
+        One more token ends the text.  Pieces end between words; only a word that is longer
+        than a piece is cut inside, between two of its tokens.
+        """
+        if self.by_word:
+            words, _, sizes, at = self._words(texts)
+            flat, counts = words.flatten(), sizes[at]
+            bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
+        else:
+            flat, counts, bounds = texts, self.encode(texts)[1], np.arange(len(texts) + 1)
+        chars = pc.utf8_length(flat).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+        out = []
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            tokens, lengths = counts[a:b], chars[a:b].copy()
+            lengths[-1:] -= 1  # no space follows the last word
+            if tokens.sum() < capacity:
+                out.append(([int(tokens.sum()) + 1], [int(lengths.sum())]))
+                continue
+            parts, done = [], 0
+            for k in np.flatnonzero(tokens > capacity):
+                inner, inner_chars = self._inside(flat[int(a + k)].as_py())
+                inner_chars[-1] += lengths[k] - inner_chars.sum()
+                parts += [(tokens[done:k], lengths[done:k]), (inner, inner_chars)]
+                done = k + 1
+            parts += [(tokens[done:], lengths[done:]), ([1], [0])]
+            ends, places = (np.concatenate([[0], np.cumsum(np.concatenate(x))]).astype(np.int64) for x in zip(*parts))
+            cuts = [0]
+            while cuts[-1] < len(ends) - 1:
+                cuts.append(max(cuts[-1] + 1, int(np.searchsorted(ends, ends[cuts[-1]] + capacity, "right")) - 1))
+            out.append((np.diff(ends[cuts]).tolist(), np.diff(places[cuts]).tolist()))
+        return out
+
 
 @lru_cache(maxsize=2)
-def _encoder(tokenizer_json: str) -> WordEncoder:
+def shared_encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
@@ -113,7 +157,7 @@ def encode(docs: DataFrame, tokenizer_path: str, end_id: int | None = 1, id_col:
     ending = [] if end_id is None else [end_id]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, start = _encoder(tokenizer.value), TaskContext.get().partitionId(), 0
+        encoder, part, start = shared_encoder(tokenizer.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             for k in range(0, batch.num_rows, DOCS_PER_SLICE):
                 rows = batch.slice(k, DOCS_PER_SLICE)

@@ -14,6 +14,7 @@ from tabstudy.llm import (
     language, licences, line_cleaning, mixing, packing, quality_model, sharding, simhash, token_files,
 )
 from tabstudy.llm.components import components
+from tabstudy.llm.queries import word_tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard int"
 WORDS = [a + b for a in ("ba", "ke", "li", "mo", "su", "ta") for b in ("n", "r", "st", "lo", "mi", "da", "pe")]
@@ -194,7 +195,7 @@ def test_mixture_uses_every_document_and_meets_the_limit(docs, rows, empty):
 
 
 def test_packing_holds_everything_without_conflicts(docs, rows, empty):
-    got = packing.pack(docs, capacity=64, per_source=1, with_text=True).collect()
+    got = packing.pack(docs, word_tokenizer(), capacity=64, per_source=1, with_text=True).collect()
     bins, texts = {}, {}
     for r in got:
         bins.setdefault(r.sequence_id, []).append(r)
@@ -208,7 +209,27 @@ def test_packing_holds_everything_without_conflicts(docs, rows, empty):
     for doc_id, text, *_ in rows:
         pieces = sorted(set(texts[doc_id]))
         assert "".join(t for _, t in pieces) == (text or "")
-    assert packing.pack(empty).count() == 0
+    assert packing.pack(empty, word_tokenizer()).count() == 0
+
+
+def test_packed_lengths_are_token_ids(spark):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(word_tokenizer())
+    texts = ["Tokenizers split unusual wordlings, e.g. qzxwvk. " * 40, "\u6f22\u5b57" * 300, "short one"]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = packing.pack(docs, word_tokenizer(), capacity=64, with_text=True).orderBy("doc_id", "piece").collect()
+    for i, text in enumerate(texts):
+        pieces = [r for r in got if r.doc_id == i]
+        assert "".join(r.text for r in pieces) == text and max(r.n_tokens for r in pieces) <= 64
+        assert sum(r.n_tokens for r in pieces) == len(tokenizer.encode(text, add_special_tokens=False).ids) + 1
+    for r in (r for r in got if r.doc_id == 0):
+        assert r.n_tokens - len(tokenizer.encode(r.text, add_special_tokens=False).ids) in (0, 1)
+
+
+def test_mixture_takes_given_token_counts(spark):
+    docs = spark.createDataFrame([(1, "a b", "x", 30), (2, "a b", "y", 10)], "doc_id long, text string, source string, n long")
+    got = {r.doc.doc_id: r for r in mixing.mix(docs, max_repeats=1.0, tokens_col="n").collect()}
+    assert got[1].n_tokens == 30 and got[1].weight == pytest.approx(0.75)
 
 
 def _repeated(words):
