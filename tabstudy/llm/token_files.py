@@ -7,9 +7,11 @@ other documents, and a reader that selects only metadata never touches the ids.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +22,11 @@ from pyspark.sql import functions as F
 
 TOKEN_SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 DOCS_PER_SLICE = 1000
-# Distinct words that each of the two generations of a worker's word memory holds: about 70 MB.
-WORD_MEMORY = 350_000
+# Distinct words that a worker remembers before it starts afresh: about 100 MB.
+WORD_MEMORY = 500_000
+# A word of precomposed Latin letters, and the punctuation after it.
+LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)").fullmatch
+LATIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
 
 class WordEncoder:
@@ -37,64 +42,79 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.memory: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.by_word = not any(c.isspace() for t in added for c in t) and all(
-            self._whole([text])[0].tolist() == [i for w in self._whole(text.replace("\n", " ").split(" "))
-                                                for i in w.tolist()]
-            for text in self.PROBES)
-        # Words of ASCII letters then often need only lower case and the model.  All others go to
-        # the tokenizer as they are: it looks for special tokens and composes accents first.
-        self.plain = self.by_word and not any(t.isascii() and t.isalpha() for t in added) and all(
-            self._whole([w])[0].tolist() == self._model_ids(w.lower())
-            for w in ("a", "word", "Tokenizers", "QZXWVK"))
-
-    def _model_ids(self, word: str) -> list[int]:
-        return [t.id for t in self.tokenizer.model.tokenize(word)]
+        self.latin = False
+        self._forget()
+        self.by_word = not any(c.isspace() for t in added for c in t) and self._same_by_word(self.PROBES)
+        # Latin words often need only lower case and the model, apart from the punctuation after
+        # them.  All others go to the tokenizer as they are: it looks for special tokens and
+        # composes accents first.
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer else None
+        self.letters = {ord(c): split(c)[0][0] for c in LATIN_LETTERS} if self.by_word and split else {}
+        self.latin = bool(self.letters) and not any(map(LATIN_WORD, added))
+        self.latin = self.latin and self._same_by_word(("Été, word. QZXWVK! Tokenizers?! straßen;", "Añb: ÀÖØöøÿ ÞÐ..."))
+        self._forget()
+
+    def _same_by_word(self, texts: tuple[str, ...]) -> bool:
+        return all(self._whole([text])[0].tolist() == self._ids(self._places(text.replace("\n", " ").split(" ")))[0].tolist()
+                   for text in texts)
+
+    def _forget(self) -> None:
+        """Start an empty word memory: each word's place, and the ids of all words with their bounds."""
+        self.places: dict[str, int] = {}
+        self.ids, self.bounds = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def _remember(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
+        self.ids = np.concatenate([self.ids, ids])
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes, dtype=np.int64)])
 
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _recall(self, words: list[str]) -> list[bytes]:
-        """The ids of each word as bytes; words not used for long are forgotten."""
-        if len(self.memory) > WORD_MEMORY:
-            self.older, self.memory = self.memory, {}
-        other = []
-        for word in words:
-            if word not in self.memory:
-                ids = self.older.get(word)
-                if ids is None and self.plain and word.isascii() and word.isalpha():
-                    ids = np.array(self._model_ids(word.lower()), np.int32).tobytes()
-                if ids is None:
-                    other.append(word)
-                else:
-                    self.memory[word] = ids
-        self.memory.update(zip(other, (ids.tobytes() for ids in self._whole(other))))
-        return [self.memory[w] for w in words]
-
-    def _words(self, texts: pa.Array) -> tuple[pa.ListArray, list[bytes], np.ndarray, np.ndarray]:
-        """The words of each text, the ids and sizes of the distinct words, and each word's place there."""
+    def _ids(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the remembered words at these places, one after another, and their numbers."""
+        counts = self.bounds[at + 1] - self.bounds[at]
+        ends = np.cumsum(counts)
+        # Id k of a word lies at the word's start in the memory plus k.
+        shift = np.repeat(self.bounds[at] - (ends - counts), counts)
+        return self.ids[np.arange(len(shift)) + shift], counts
+
+    def _places(self, words: list[str]) -> np.ndarray:
+        """The place of each word in the memory, where new words are added."""
+        new = [w for w in words if w not in self.places]
+        split = {w: m.groups() for w in new if (m := LATIN_WORD(w))} if self.latin else {}
+        stems = list({s: None for w, _ in split.values() if (s := w.lower()) not in self.places})
+        found = [[t.id for t in self.tokenizer.model.tokenize(s.translate(self.letters))] for s in stems]
+        self._remember(stems, np.fromiter(chain.from_iterable(found), np.int32), [len(x) for x in found])
+        others = {w for w in new if w not in split} | {tail for _, tail in split.values()}
+        others = [w for w in others if w not in self.places]
+        found = self._whole(others)
+        self._remember(others, np.concatenate([np.empty(0, np.int32), *found]), [len(x) for x in found])
+        joined = [w for w in dict.fromkeys(split) if w not in self.places]
+        parts = np.fromiter((self.places[p] for w in joined for p in (split[w][0].lower(), split[w][1])), np.int64)
+        ids, counts = self._ids(parts)
+        self._remember(joined, ids, counts.reshape(-1, 2).sum(axis=1))
+        return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+
+    def _words(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+        """The words of each text, and the place in the memory of each of them."""
+        if len(self.places) > WORD_MEMORY:
+            self._forget()
         words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
-        ids = self._recall(coded.dictionary.to_pylist())
-        sizes = np.array([len(x) // 4 for x in ids], np.int64)
-        return words, ids, sizes, coded.indices.to_numpy(zero_copy_only=False)
+        at = self._places(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        return words, at[coded.indices.to_numpy(zero_copy_only=False)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, and the number of ids of each text."""
         if not self.by_word:
             ids = self._whole(texts.to_pylist())
             return np.concatenate([np.empty(0, np.int32), *ids]), np.array([len(x) for x in ids], np.int64)
-        words, ids, sizes, at = self._words(texts)
-        flat, counts = np.frombuffer(b"".join(ids), np.int32), sizes[at]
-        ends = np.cumsum(counts)
-        # Token k of word w lies at the word's start in ``flat`` plus k.
-        shift = (np.cumsum(sizes) - sizes)[at] - (ends - counts)
-        out = flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(shift, counts)]
-        before = np.concatenate([[0], ends])
-        bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
-        return out, np.diff(before[bounds])
+        words, at = self._words(texts)
+        ids, counts = self._ids(at)
+        before = np.concatenate([[0], np.cumsum(counts)])
+        return ids, np.diff(before[words.offsets.to_numpy() - words.offsets[0].as_py()])
 
     def _inside(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Tokens and characters of the smallest parts of ``text`` that end both a token and a character."""
@@ -110,8 +130,8 @@ class WordEncoder:
         than a piece is cut inside, between two of its tokens.
         """
         if self.by_word:
-            words, _, sizes, at = self._words(texts)
-            flat, counts = words.flatten(), sizes[at]
+            words, at = self._words(texts)
+            flat, counts = words.flatten(), self.bounds[at + 1] - self.bounds[at]
             bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
         else:
             flat, counts, bounds = texts, self.encode(texts)[1], np.arange(len(texts) + 1)
