@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstudy.llm import (
-    language, licences, line_cleaning, mixing, packing, quality_model, sharding, simhash, token_files, vector_links,
+    collocations, language, licences, line_cleaning, merkle, mixing, mixture_packing, packing, quality_model, sharding,
+    simhash, token_files, vector_links,
 )
 from tabstudy.session import fresh_dir
 
@@ -96,3 +97,31 @@ def cleaning_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return line_cleaning.judge(_documents(spark, folder)).select(
         "doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "lost")
+
+
+def mixture_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The training sequences that all hold the corpus's source mixture: one row per piece of a document."""
+    return mixture_packing.piece_checksums(
+        mixture_packing.pack_mixture(_documents(spark, folder), word_tokenizer(), capacity=2048))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle proof of every document, checked against the table as a tamperer would leave it.
+
+    The tamperer adds 1 to the length of each document whose id has a crc32 divisible by 7.
+    """
+    docs = _documents(spark, folder)
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, merkle.row_hash(
+        "doc_id", "source", "lang", F.col("n_chars").cast("long") + 1, "text"))
+    leaf = merkle.row_hash("doc_id", "source", "lang", "n_chars", "text")
+    proofs = merkle.manifest(docs.select("doc_id", "lang", leaf.alias("leaf"), tampered.alias("tampered")),
+                             carried=["tampered"])
+    folded = merkle.folded_root(F.coalesce("tampered", "leaf"), F.col("place"), F.col("path"))
+    siblings = F.array_join(F.transform("path", lambda sibling: F.lower(F.hex(sibling))), "")
+    return proofs.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language among those that occur at least 100 times."""
+    return collocations.collocations(_documents(spark, folder), min_count=100, top=2000)
