@@ -1,15 +1,15 @@
 """Collocations: phrases of two to five words that occur together far more often than by chance.
 
-Texts are read once and kept as word codes.  Pairs of neighbouring words are counted first.  From then
-on a phrase can only be frequent if both of its halves, without the last and without the first word,
-are.  Each length takes two passes over the codes: one proposes the phrases that occur with both halves
-frequent, the other counts them.  Both walk a double-array trie from all text positions at once, one
-word at a time.
+Texts are read once and kept as word codes.  A phrase can only be frequent if both of its halves are:
+the one without its last word and the one without its first.  So one pass per length is enough.  It
+walks double-array tries of the frequent shorter phrases from all text positions at once, one word at a
+time, and counts the neighbouring positions that both reach the end of one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,41 +38,57 @@ class Trie:
         self.length = phrases.shape[1]
         self.words = np.unique(phrases)
         rows = np.searchsorted(self.words, phrases) + 1
-        rows, size = rows[np.lexsort(rows.T[::-1])], len(self.words) + 2
+        rows = rows[np.lexsort(rows.T[::-1])]
         self.phrases = self.words[rows - 1]
-        base, check = np.zeros(size, np.int32), np.full(size, -1, np.int32)
-        state, self.accepted = np.zeros(len(rows), np.int64), None
+        self.base, self.check = np.zeros(1, np.int32), np.full(1, len(rows) * self.length + 1, np.int32)
+        state = np.zeros(len(rows), np.int64)
         for depth in range(self.length):
             # Rows of one state lie together, and so do those of one word in it.
             new = np.ones(len(rows), bool)
             new[1:] = (state[1:] != state[:-1]) | (rows[1:, depth] != rows[:-1, depth])
-            parents, words = state[new], rows[new, depth]
-            starts = np.flatnonzero(np.diff(parents, prepend=-1))
-            ends = np.append(starts[1:], len(parents))
-            children = np.empty(len(parents), np.int64)
-            free = 1
-            # States with many words first; the others then fit into the gaps.
-            for k in np.argsort(starts - ends, kind="stable").tolist():
-                own = words[starts[k]:ends[k]]
-                while free < len(check) and check[free] >= 0:
-                    free += 1
-                at = max(free - int(own[0]), 0)
-                while True:
-                    need = at + int(own[-1]) + 1
-                    if need > len(check):
-                        grow = max(need, len(check) * 3 // 2) - len(check)
-                        base, check = np.append(base, np.zeros(grow, np.int32)), np.append(check, np.full(grow, -1, np.int32))
-                    if at + int(own[0]) > 0 and (check[at + own] < 0).all():
-                        break
-                    at += 1
-                parent = int(parents[starts[k]])
-                base[parent], check[at + own] = at, parent
-                children[starts[k]:ends[k]] = at + own
-            state = children[np.cumsum(new) - 1]
-        self.base, self.check = base, check
-        self.number = np.full(len(check), -1, np.int32)
+            state = self._place(state[new], rows[new, depth])[np.cumsum(new) - 1]
+        self.number = np.full(len(self.check), -1, np.int32)
         self.number[state] = np.arange(len(rows))
 
+    def _place(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The new states that ``parents`` lead to by ``words``; equal parents lie together."""
+        room = len(self.check) + 2 * len(words) + int(words.max(initial=0)) + 1
+        self.base = np.append(self.base, np.zeros(room - len(self.base), np.int32))
+        self.check = np.append(self.check, np.full(room - len(self.check), -1, np.int32))
+        starts = np.flatnonzero(np.diff(parents, prepend=-1))
+        sizes = np.diff(starts, append=len(parents))
+        children, at = np.empty(len(parents), np.int64), 0
+        several = np.flatnonzero(sizes > 1)
+        # Parents with many words first; the others then fit into the gaps.
+        for k in several[np.argsort(-sizes[several], kind="stable")].tolist():
+            own = words[starts[k]:starts[k] + sizes[k]]
+            spread, width = own - own[0], 256
+            while True:  # try ``width`` places for the first word at once
+                if at + width + int(spread[-1]) >= len(self.check):
+                    grow = width + int(spread[-1]) + len(self.check) // 2
+                    self.base = np.append(self.base, np.zeros(grow, np.int32))
+                    self.check = np.append(self.check, np.full(grow, -1, np.int32))
+                fits = np.flatnonzero(self.check[at:at + width] < 0) + at
+                for gap in spread[1:].tolist():
+                    fits = fits[self.check[fits + gap] < 0]
+                    if not len(fits):
+                        break
+                if len(fits):
+                    break
+                at, width = at + width, 2 * width
+            parent = int(parents[starts[k]])
+            self.base[parent], self.check[fits[0] + spread] = fits[0] - own[0], parent
+            children[starts[k]:starts[k] + sizes[k]] = fits[0] + spread
+        single = starts[sizes == 1]
+        free = np.flatnonzero(self.check < 0)
+        if len(free) < len(single):
+            free = np.append(free, np.arange(len(self.check), len(self.check) + len(single)))
+            self.base = np.append(self.base, np.zeros(len(single), np.int32))
+            self.check = np.append(self.check, np.full(len(single), -1, np.int32))
+        free = free[:len(single)]
+        self.base[parents[single]], self.check[free], children[single] = free - words[single], parents[single], free
+        return children
+
     def find(self, codes: np.ndarray) -> np.ndarray:
         """The number of the phrase that starts at each position, or -1."""
         words = np.searchsorted(self.words, codes)
@@ -83,8 +99,8 @@ class Trie:
         for depth in range(self.length):
             word = words[at + depth]
             after = self.base[state] + word
-            after[after >= len(self.check)] = 0
-            alive = (word > 0) & (after > 0) & (self.check[after] == state)
+            after[(after < 0) | (after >= len(self.check))] = 0
+            alive = (word > 0) & (self.check[after] == state)
             at, state = at[alive], after[alive]
         found = np.full(len(codes), -1, np.int32)
         found[at] = self.number[state]
@@ -121,68 +137,36 @@ def _code(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
     return docs.select(lang, F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).mapInArrow(run, CODE_SCHEMA)
 
 
-def _pairs(texts: DataFrame) -> DataFrame:
-    """``phrase, n``: how often each two words follow each other in a slice of the texts."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for blob in batch.column(0):
-                codes = np.frombuffer(blob.as_buffer(), np.int64)
-                words, places = np.unique(codes, return_inverse=True)
-                both = (codes[:-1] > 0) & (codes[1:] > 0)
-                pairs, counts = np.unique((places[:-1] * len(words) + places[1:])[both], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(words[pairs // max(len(words), 1)]), pa.array(words[pairs % max(len(words), 1)]),
-                     pa.array(counts)], names=["a", "b", "n"])
-
-    return texts.select("codes").mapInArrow(run, "a long, b long, n long")
-
-
 def _tries(phrases: DataFrame) -> list[Broadcast]:
     """The phrases in broadcast tries of bounded size; they pass the driver in pieces of that size."""
-    tries, rows, context = [], [], phrases.sparkSession.sparkContext
-    for row in phrases.select("phrase").toLocalIterator():
-        rows.append(row[0])
-        if len(rows) == PHRASES_PER_TRIE:
-            tries.append(context.broadcast(Trie(np.array(rows, np.int64))))
-            rows = []
-    return tries + ([context.broadcast(Trie(np.array(rows, np.int64)))] if rows else [])
+    context, tries, parts = phrases.sparkSession.sparkContext, [], -(-phrases.count() // PHRASES_PER_TRIE)
+    part = F.pmod(F.xxhash64("phrase"), F.lit(parts))
+    for k in range(parts):
+        rows = phrases.where(part == k).select("phrase").toArrow().column(0).combine_chunks()
+        if len(rows):
+            tries.append(context.broadcast(Trie(rows.flatten().to_numpy().reshape(len(rows), -1))))
+    return tries
 
 
-def _propose(texts: DataFrame, tries: list[Broadcast], length: int) -> DataFrame:
-    """The phrases of ``length`` words in the texts whose first and last ``length - 1`` words are in the tries."""
+def _count(texts: DataFrame, tries: list[Broadcast], length: int) -> DataFrame:
+    """``w1, w2, ..., n``: how often each phrase of ``length`` words occurs, if both its halves are in the tries."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for blob in batch.column(0):
                 codes = np.frombuffer(blob.as_buffer(), np.int64)
-                known = np.zeros(len(codes), bool)
+                accepted, before = np.full(len(codes), -1, np.int64), 0
                 for trie in tries:
-                    known |= trie.value.find(codes) >= 0
-                at = np.flatnonzero(known[:-1] & known[1:])
-                found = np.unique(codes[at[:, None] + np.arange(length)], axis=0)
-                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(
-                    pa.array(np.arange(len(found) + 1) * length, pa.int32()), pa.array(found.ravel()))], names=["phrase"])
-
-    return texts.select("codes").mapInArrow(run, "phrase array<long>").distinct()
-
-
-def _count(texts: DataFrame, tries: list[Broadcast]) -> DataFrame:
-    """``phrase, n``: each partition's counts of the tries' phrases, from one array of counters per trie."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = [np.zeros(len(t.value.phrases), np.int64) for t in tries]
-        for batch in batches:
-            for blob in batch.column(0):
-                codes = np.frombuffer(blob.as_buffer(), np.int64)
-                for total, trie in zip(totals, tries):
                     found = trie.value.find(codes)
-                    total += np.bincount(found[found >= 0], minlength=len(total))
-        for total, trie in zip(totals, tries):
-            seen = np.flatnonzero(total)
-            phrases = trie.value.phrases[seen]
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(
-                pa.array(np.arange(len(seen) + 1) * trie.value.length, pa.int32()), pa.array(phrases.ravel())),
-                pa.array(total[seen])], names=["phrase", "n"])
+                    accepted[found >= 0] = found[found >= 0] + before
+                    before += len(trie.value.phrases)
+                at = np.flatnonzero((accepted[:-1] >= 0) & (accepted[1:] >= 0))
+                _, first, n = np.unique(accepted[at] * before + accepted[at + 1], return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([*(pa.array(codes[at[first] + k]) for k in range(length)), pa.array(n)],
+                                                 names=[*columns, "n"])
 
-    return texts.select("codes").mapInArrow(run, "phrase array<long>, n long")
+    columns = [f"w{k}" for k in range(1, length + 1)]
+    found = texts.select("codes").mapInArrow(run, ", ".join(f"{c} long" for c in [*columns, "n"]))
+    return found.groupBy(*columns).agg(F.sum("n").alias("n")).select(F.array(*columns).alias("phrase"), "n")
 
 
 def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, top: int = 2000, absorb_percent: int = 100,
@@ -204,15 +188,11 @@ def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, top:
     if not words.groupBy("code").count().where("count > 1").isEmpty():
         raise ValueError("two words have the same 64-bit code")
     frequent = words.where(F.col("n") >= min_count)
-    pairs = _pairs(texts).groupBy("a", "b").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    levels = [settle(pairs.select(F.array("a", "b").alias("phrase"), "n"), "phrases")]
-    for length in range(3, max_words + 1):
-        proposed = settle(_propose(texts, _tries(levels[-1]), length), "proposed-phrases")
-        counted = _count(texts, _tries(proposed)).groupBy("phrase").agg(F.sum("n").alias("n"))
-        levels.append(settle(counted.where(F.col("n") >= min_count), "phrases"))
-    phrases = levels[0]
-    for level in levels[1:]:
-        phrases = phrases.union(level)
+    levels = [frequent.select(F.array("code").alias("phrase"), "n")]
+    for length in range(2, max_words + 1):
+        found = _count(texts, _tries(levels[-1]), length).where(F.col("n") >= min_count)
+        levels.append(settle(found, "phrases"))
+    phrases = reduce(DataFrame.union, levels[1:])
     return _rank(phrases, frequent, words.groupBy("lang").agg(F.sum("n").alias("n")), top, absorb_percent)
 
 
