@@ -60,7 +60,8 @@ def _ranked(leaves: DataFrame) -> DataFrame:
     words = settle(_before(words, 58), "id-words").withColumnRenamed("key", "word")
     sizes = words.groupBy("group").agg(F.sum("n").alias("size"))
     # Places before this one in the word: its bits below the row's own.
-    below = F.bit_count(F.col("bits").bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit")) - 1))
+    below = F.bit_count(F.col("bits").bitwiseAND(
+        F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), F.col("bit")))))
     found = leaves.join(words, ["group", "word"])
     ranked = found.withColumn("rank", F.col("before") + below)
     repeated = F.col("n") > F.bit_count("bits")

@@ -46,7 +46,7 @@ def test_roots_and_proofs_match_a_tree_built_by_hand(spark, monkeypatch, levels)
     monkeypatch.setattr(merkle, "ARRAY_LEVELS", levels)
     monkeypatch.setattr(merkle, "DIGIT", 4)
     rows = [(i * i * 37 - 500, "s", lang, i, f"text {i}") for i in range(45) for lang in ("de", "en")[: 1 + i % 2]]
-    rows += [(1 << 62, None, None, None, None), (7, "s", "é", 3, "ümläut"), (8, "s", "", 3, ""), (-9, "s", "é", 0, "x" * 5000)]
+    rows += [(1 << 62, None, None, None, None), (7, "s", "é", 3, "ümläut"), (8, "s", "", 3, ""), (-9, "s", "é", 0, "x" * 5000), (63, "s", "é", 0, "")]
     found = manifest(spark, rows).collect()
     subroots, root = expected_roots(rows)
     assert sorted(r.leaf for r in found) == sorted(map(leaf_of, rows))
