@@ -217,7 +217,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.schema(TOKEN_SCHEMA).parquet(path)
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = F.sum("n").over(Window.orderBy("part")) - F.col("n")  # one row per file
-    return (rows.join(parts.select("part", before.alias("before")), "part")
+    return (rows.join(F.broadcast(parts.select("part", before.alias("before"))), "part")
             .select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids"))
 
 
