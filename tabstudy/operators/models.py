@@ -1,9 +1,7 @@
-"""Severity classifiers on MLlib: decision tree, random forest, boosted trees, perceptron.
+"""Severity classifiers: MLlib's decision tree, random forest and perceptron, and boosted trees.
 
-Every estimator reads a ``features`` vector and a double ``label`` and scores rows with
-built-in, JVM-side transforms.  Multiclass boosting is one-vs-rest over MLlib's binary
-gradient-boosted trees (each class against the rest, the highest margin wins); it is not
-a softmax booster, so its scores differ from one.
+Every estimator reads a ``features`` vector and a double ``label``.  MLlib's boosted trees only
+know two classes, so boosting has a module of its own.
 """
 
 from __future__ import annotations
@@ -13,15 +11,15 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
-    DecisionTreeClassificationModel, DecisionTreeClassifier, GBTClassifier,
-    MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier, OneVsRest,
-    OneVsRestModel, RandomForestClassificationModel, RandomForestClassifier,
+    DecisionTreeClassificationModel, DecisionTreeClassifier, MultilayerPerceptronClassificationModel,
+    MultilayerPerceptronClassifier, RandomForestClassificationModel, RandomForestClassifier,
 )
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabstudy.operators.boosting import BoostedModel, BoostedTrees
 from tabstudy.schema import NUM_CLASSES
 
 SEED = 42
@@ -59,16 +57,10 @@ def random_forest(max_depth: int = 5, min_instances_per_node: int = 2, num_trees
     )
 
 
-def boosted_trees(max_depth: int = 5, rounds: int = 20, learning_rate: float = 0.2,
-                  cfg: ModelConfig = ModelConfig(), parallelism: int = 4) -> OneVsRest:
-    """Multiclass boosting: one binary boosted-tree model per class."""
-    gbt = GBTClassifier(
-        featuresCol=cfg.features_col, labelCol=cfg.label_col, maxDepth=max_depth,
-        maxIter=rounds, stepSize=learning_rate, maxBins=cfg.max_bins, seed=cfg.seed,
-        checkpointInterval=10,
-    )
-    return OneVsRest(classifier=gbt, featuresCol=cfg.features_col, labelCol=cfg.label_col,
-                     parallelism=parallelism)
+def boosted_trees(max_depth: int = 5, rounds: int = 20, *learning_rates: float,
+                  cfg: ModelConfig = ModelConfig()) -> BoostedTrees:
+    """Boosted trees for all classes; several learning rates are fitted side by side."""
+    return BoostedTrees(max_depth, rounds, learning_rates or (0.2,), cfg.num_classes)
 
 
 def perceptron(hidden_layers: Sequence[int] = (12, 4, 16, 4), num_inputs: int = 25,
@@ -91,7 +83,7 @@ def perceptron(hidden_layers: Sequence[int] = (12, 4, 16, 4), num_inputs: int =
 MODEL_CLASSES = {
     "decision_tree": DecisionTreeClassificationModel,
     "random_forest": RandomForestClassificationModel,
-    "boosted_trees": OneVsRestModel,
+    "boosted_trees": BoostedModel,
     "mlp": MultilayerPerceptronClassificationModel,
     "pipeline": PipelineModel,
 }
@@ -115,50 +107,3 @@ def predictions(model, rows: DataFrame, keep: Sequence[str] = ("ID", "label"),
     if with_probability:
         cols.append(vector_to_array("probability").alias("probability"))
     return scored.select(*cols)
-
-
-def boosted_margins(model: OneVsRestModel, rows: DataFrame, rounds: Sequence[int], scratch: str,
-                    features_col: str = "features") -> DataFrame:
-    """Predictions of the first ``r`` boosting rounds for each ``r`` in ``rounds``.
-
-    A boosted model's round ``r`` depends only on rounds before it, so the model fitted
-    for the most rounds holds every shorter model as a prefix of its trees.  One transform
-    per class gives every row the leaf it reaches in each tree; each tree's weighted leaf
-    values (read from the saved model, bounded by the model's size) turn those into the
-    trees' contributions, and the first ``r`` of them sum to the class margin after ``r``
-    rounds.  The class with the highest margin (the first on a tie) is the prediction, as
-    in one-vs-rest scoring.  Adds ``prediction_<r>`` columns.
-    """
-    from tabstudy.sources.model_io import scan_tree_nodes
-
-    spark = rows.sparkSession
-    out = rows
-    contributions = []
-    for k, binary in enumerate(model.models):
-        path = f"{scratch}/class_{k}"
-        binary.write().overwrite().save(path)
-        leaves = (scan_tree_nodes(spark, path).where(F.col("leftChild") < 0)
-                  .select("tree_id", "id", "prediction").collect())
-        per_tree: dict[int, list[tuple[int, float]]] = {}
-        for r in leaves:
-            per_tree.setdefault(int(r.tree_id), []).append((int(r.id), float(r.prediction)))
-        weights = list(binary.treeWeights)
-        table = F.array(*[
-            F.array(*[F.lit(weights[t] * v) for _, v in sorted(per_tree[t])]) for t in range(len(weights))
-        ])
-        leaf_col = f"_leaves_{k}"
-        scorer = (binary.copy().setFeaturesCol(features_col).setLeafCol(leaf_col)
-                  .setPredictionCol(f"_pred_{k}").setRawPredictionCol(f"_raw_{k}").setProbabilityCol(f"_prob_{k}"))
-        out = scorer.transform(out).drop(f"_pred_{k}", f"_raw_{k}", f"_prob_{k}")
-        contrib = f"_contrib_{k}"
-        out = out.withColumn(contrib, F.transform(
-            vector_to_array(leaf_col), lambda leaf, t: F.element_at(F.element_at(table, t + 1), leaf.cast("int") + 1)
-        )).drop(leaf_col)
-        contributions.append(contrib)
-    margin_cols = []
-    for r in rounds:
-        margins = [F.aggregate(F.slice(F.col(c), 1, r), F.lit(0.0), lambda acc, v: acc + v) for c in contributions]
-        arr = F.array(*margins)
-        best = (F.array_position(arr, F.array_max(arr)) - 1).cast("double")
-        margin_cols.append(best.alias(f"prediction_{r}"))
-    return out.select(*rows.columns, *margin_cols)

@@ -1,13 +1,16 @@
-"""The optional text branch: tokens of report text and their mean learned word vectors."""
+"""The optional text branch: tokens of report text and the mean learned vectors of their words."""
 
 from __future__ import annotations
 
+from functools import reduce
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import PCA
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabstudy.schema import ID
+
 
 def tokenize(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Lower-case each text column and split it at every single white-space character.
@@ -24,21 +27,54 @@ def tokenize(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     return out
 
 
-def embed(df: DataFrame, columns: dict[str, tuple[str, int]], min_count: int = 1, seed: int = 42,
-          num_partitions: int | None = None, keep_vectors: bool = False) -> DataFrame:
-    """Add the mean learned vector of each token column.
+def word_vectors(tokens: DataFrame, column: str, size: int, window: int = 5, contexts: int = 256,
+                 min_count: int = 1) -> DataFrame:
+    """``word, n, vector`` for every word that occurs at least ``min_count`` times.
 
-    ``columns`` maps a token column to (output column, vector size).  Training uses
-    ``num_partitions`` partitions (the session's default parallelism when None); the
-    vocabulary of words seen ``min_count`` times is held in memory.
+    A word is described by how much more often than by chance it has each of the ``contexts``
+    commonest words, itself included, within ``window`` words of it.  Its vector is that
+    description on the first ``size`` principal components.  The vocabulary stays spread over the
+    tasks; only the context words and their components are held in one place.
     """
-    parts = num_partitions or df.sparkSession.sparkContext.defaultParallelism
-    out = df
-    for tokens, (dst, size) in columns.items():
-        model = Word2Vec(vectorSize=size, minCount=min_count, inputCol=tokens, outputCol=f"_{dst}",
-                         seed=seed, numPartitions=parts).fit(out.select(tokens))
-        out = model.transform(out)
-        out = out.withColumn(dst, F.col(f"_{dst}") if keep_vectors else vector_to_array(f"_{dst}")).drop(f"_{dst}")
-    return out
+    words = tokens.select(F.filter(column, lambda w: w != "").alias("words"))
+    counts = words.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    common = counts.orderBy(F.desc("n"), "word").limit(contexts).collect()
+    if not common:
+        return counts.select("word", "n", F.array(*[F.lit(0.0)] * size).alias("vector"))
+    place = F.create_map(*[F.lit(x) for k, r in enumerate(common) for x in (r.word, k)])
+    share = F.array(*[F.lit(float(r.n)) for r in common])
+    # Only the common words around each word; texts are cut to those before anything is exploded.
+    near = words.select("words", F.transform("words", lambda w: F.try_element_at(place, w)).alias("places")).select(
+        F.explode(F.transform("words", lambda w, i: F.struct(w.alias("word"), F.filter(F.slice(
+            "places", F.greatest(i - window + 1, F.lit(1)), F.least(i, F.lit(window)) + window + 1),
+            lambda c: c.isNotNull()).alias("near")))).alias("w"))
+    met = near.select("w.word", F.explode("w.near").alias("at")).groupBy("word", "at").agg(F.count("*").alias("met"))
+    total = counts.agg(F.sum("n")).first()[0]
+    lift = F.log(F.col("met") * total / (F.col("n") * share[F.col("at")]))
+    found = (met.join(counts, "word").groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct(
+        "at", F.greatest(lift, F.lit(0.0))))).alias("lifts")))
+    dense = F.transform(F.sequence(F.lit(0), F.lit(max(len(common), size) - 1)), lambda k: F.coalesce(
+        F.try_element_at("lifts", k), F.lit(0.0)))
+    described = counts.where(F.col("n") >= min_count).join(found, "word", "left").select(
+        "word", "n", array_to_vector(F.when(F.col("lifts").isNull(), F.array(*[F.lit(0.0)] * max(len(common), size)))
+                                     .otherwise(dense)).alias("lifts"))
+    model = PCA(k=size, inputCol="lifts", outputCol="vector").fit(described)
+    return model.transform(described).select("word", "n", vector_to_array("vector").alias("vector"))
+
 
+def mean_vectors(df: DataFrame, column: str, vectors: DataFrame, out: str, size: int) -> DataFrame:
+    """``ID`` and the mean vector of the words in ``column``, zeros for texts without known words."""
+    words = df.select(ID, F.explode(F.filter(column, lambda w: w != "")).alias("word"))
+    found = words.join(vectors, "word").groupBy(ID).agg(*[F.avg(F.col("vector")[k]).alias(f"v{k}") for k in range(size)])
+    return df.select(ID).join(found, ID, "left").select(
+        ID, F.array(*[F.coalesce(f"v{k}", F.lit(0.0)) for k in range(size)]).alias(out))
 
+
+def embed(df: DataFrame, columns: dict[str, tuple[str, int]], min_count: int = 1) -> DataFrame:
+    """``ID`` and the mean learned vector of each token column.
+
+    ``columns`` maps a token column to (output column, vector size).
+    """
+    return reduce(lambda a, b: a.join(b, ID), (
+        mean_vectors(df, tokens, word_vectors(df, tokens, size, min_count=min_count), out, size)
+        for tokens, (out, size) in columns.items()))

@@ -29,7 +29,6 @@ from pyspark.sql.utils import AnalysisException
 from tabstudy.functions.metrics import scores_from_counts
 from tabstudy.operators import models as M
 from tabstudy.schema import TRIAL_SCHEMA
-from tabstudy.session import fresh_dir
 
 # The study's grids, in nested-loop order (first parameter outermost).
 TREE_GRID = [{"max_depth": d, "min_instances_per_node": m} for d in range(6, 10) for m in range(1, 7)]
@@ -50,13 +49,14 @@ class FitUnit:
     """One model fit that yields one or more trials.
 
     ``score(model, rows)`` returns (trial, split, label, prediction) rows for every
-    trial the fit serves.  A boosted fit for the most rounds serves all its shorter
-    round counts, since those models are prefixes of it.
+    trial the fit serves, and ``pick(model, params)`` the model of one of them.  A boosted fit
+    for the most rounds serves all learning rates of its depth and all shorter round counts.
     """
 
     trials: list[tuple[int, dict]]
     fit: Callable[[DataFrame], Any]
     score: Callable[[Any, DataFrame], DataFrame]
+    pick: Callable[[Any, dict], Any] = lambda model, params: model
 
 
 def _single_score(trial: int):
@@ -82,30 +82,25 @@ def family_units(family: str, grid: Sequence[dict], cfg: M.ModelConfig = M.Model
             est = M.perceptron(p["hidden_layers"], num_inputs, cfg, scale=mlp_scale)
             units.append(FitUnit([(i, p)], est.fit, _single_score(i)))
     elif family == "boosted_trees":
-        groups: dict[tuple, list[tuple[int, dict]]] = {}
+        by_depth: dict[int, list[tuple[int, dict]]] = {}
         for i, p in enumerate(grid):
-            groups.setdefault((p["max_depth"], p["learning_rate"]), []).append((i, p))
-        for (depth, lr), trials in groups.items():
-            longest = max(p["rounds"] for _, p in trials)
-            est = M.boosted_trees(depth, longest, lr, cfg)
-            units.append(FitUnit(trials, est.fit, _boost_score(trials)))
+            by_depth.setdefault(p["max_depth"], []).append((i, p))
+        for depth, trials in by_depth.items():
+            rates = dict.fromkeys(p["learning_rate"] for _, p in trials)
+            est = M.boosted_trees(depth, max(p["rounds"] for _, p in trials), *rates, cfg=cfg)
+            units.append(FitUnit(trials, est.fit, _boost_score(trials),
+                                 lambda model, p: model.trial(p["learning_rate"], p["rounds"])))
     else:
         raise ValueError(f"unknown family {family!r}")
     return units
 
 
 def _boost_score(trials: list[tuple[int, dict]]):
-    rounds = sorted({p["rounds"] for _, p in trials})
-
     def score(model, rows: DataFrame) -> DataFrame:
-        scratch = fresh_dir(rows.sparkSession, "boosted_scoring")
-        scored = M.boosted_margins(model, rows.select("split", "label", "features"), rounds, scratch)
-        per_trial = F.explode(F.array(*[
-            F.struct(F.lit(i).alias("trial"), F.col(f"prediction_{p['rounds']}").alias("prediction"))
-            for i, p in trials
-        ]))
-        return scored.select("split", "label", per_trial.alias("t")).select(
-            "t.trial", "split", "label", "t.prediction")
+        each = F.posexplode(model.predictions("features", [(p["learning_rate"], p["rounds"]) for _, p in trials]))
+        numbers = F.array(*[F.lit(i) for i, _ in trials])
+        return rows.select("split", "label", each.alias("at", "prediction")).select(
+            numbers[F.col("at")].alias("trial"), "split", "label", "prediction")
     return score
 
 
@@ -205,6 +200,7 @@ def search(
         with lock:
             top = max(rows, key=_key)
             if best["row"] is None or _key(top) > _key(best["row"]):
+                model = unit.pick(model, dict(unit.trials)[top["trial"]])
                 if out_dir:
                     path = f"{out_dir}/models/trial={top['trial']:04d}"
                     model.write().overwrite().save(path)

@@ -24,11 +24,11 @@ from tabstudy.plans.jobs import (
     state_variant_study, tune_classifiers,
 )
 from tabstudy.plans.presets import ABLATION_SUBSETS, ANCHOR_PAIRS, LEAVE_ONE_OUT, MINIMAL_SUBSETS
-from tabstudy.plans.study import Study
+from tabstudy.plans.study import TEXT_FEATURES, Study
 from tabstudy.schema import (
     CATEGORY_OUTPUTS, CONTINUOUS_FEATURES, FEATURES_25, ID, INGESTED_AT, LABEL, REPORT_NAMES, UNUSED_COLUMNS,
 )
-from tabstudy.session import fresh_dir
+from tabstudy.session import fresh_dir, is_finished
 from tabstudy.sources import landed_csv, model_io, schema_check, trial_io
 
 # Output column orders of the report-shaped queries.
@@ -183,16 +183,13 @@ def tokenize_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def embed_text(spark: SparkSession, folder: str) -> DataFrame:
     """Mean learned word vectors of description (5 wide) and weather text (3 wide)."""
-    words = tokenize_text(spark, folder)
-    out = text.embed(words, {"desc_words": ("desc_vector", 5), "weather_words": ("weather_vector", 3)})
-    return out.select(ID, "desc_vector", "weather_vector")
+    return Study(spark, folder).text_vectors
 
 
 def text_feature_variant(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned table with embedded description and weather text as extra features."""
     s = Study(spark, folder)
-    vectors = embed_text(spark, folder)
-    return s.clean().join(vectors, ID).select(*CLEAN_ORDER, "desc_vector", "weather_vector")
+    return s.clean().join(s.text_vectors, ID).select(*CLEAN_ORDER, "desc_vector", "weather_vector")
 
 
 # -- landed files ---------------------------------------------------------------------------
@@ -386,6 +383,24 @@ def tune_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
     return _tuned(spark, folder, "boosted_trees")
 
 
+def text_feature_tuning(spark: SparkSession, folder: str) -> DataFrame:
+    """The tree grid with and without the word vectors of description and weather text among the features."""
+    s = Study(spark, folder)
+    columns = s.groups.features()
+    plain, texts = s.tune("decision_tree", "all"), s.tune("decision_tree", "all_with_text", columns=columns + TEXT_FEATURES)
+    trials = plain.trials.union(texts.trials)
+    trial_io.write_trials(trials, f"{s.out_dir}/trial_tables/text_features")
+    return trials
+
+
+def state_variant_tuning(spark: SparkSession, folder: str) -> DataFrame:
+    """The boosted grid on all 26 features, the state among them; writes a trial table of its own."""
+    s = Study(spark, folder)
+    res = s.tune("boosted_trees", "all_with_state", columns=s.groups.features(include_optional=True))
+    trial_io.write_trials(res.trials, f"{s.out_dir}/trial_tables/boosted_trees/all_with_state")
+    return res.trials
+
+
 def tune_mlp(spark: SparkSession, folder: str) -> DataFrame:
     """Perceptrons of every one- and two-layer shape of widths 10, 20 and 30."""
     return _tuned(spark, folder, "mlp")
@@ -406,9 +421,11 @@ def trials_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
-    """Best test scores of the tree, forest and perceptron searches beside the floor."""
+    """Best test scores of the tree, forest and perceptron searches beside the floor, and of the
+    boosted trees once their search has run."""
     s = Study(spark, folder)
-    return compare(s, [s.tune(f) for f in ("decision_tree", "random_forest", "mlp")])
+    boosted = ("boosted_trees",) if is_finished(spark, f"{s.out_dir}/trial_tables/boosted_trees/all") else ()
+    return compare(s, [s.tune(f) for f in ("decision_tree", "random_forest", "mlp", *boosted)])
 
 
 def classifier_tuning_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstudy.functions.metrics import accuracy, confusion_counts, weighted_f1
-from tabstudy.operators import cleaning, features as feat, models as M, tuning
+from tabstudy.operators import cleaning, features as feat, models as M, text, tuning
 from tabstudy.operators.categories import index_categories, nominal
 from tabstudy.operators.versions import latest_report_versions
 from tabstudy.schema import CATEGORY_OUTPUTS, FEATURES_25, ID, INGESTED_AT, LABEL, LABEL_SOURCE, NUM_CLASSES
@@ -31,6 +31,11 @@ from tabstudy.sources import tables
 
 
 INPUT_TABLES = ("crash_reports", "report_csv_lines", "feature_groups")
+# Learned text features: each vector's numbers are features of their own.
+TEXT_VECTORS = {"desc_vector": 5, "weather_vector": 3}
+TEXT_FEATURES = [f"{name}_{k + 1}" for name, size in TEXT_VECTORS.items() for k in range(size)]
+# Rows of one task of a model fit; the number of tasks grows with the table, not with the cores.
+ROWS_PER_FIT_TASK = 20_000
 
 
 def write_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -52,7 +57,7 @@ class Study:
         # Concurrent fits per search: small fits are bound by job overhead, so several
         # share the cluster; the pool never exceeds the session's parallelism or 8.
         self.parallelism = parallelism or max(2, min(8, spark.sparkContext.defaultParallelism))
-        # Partitions that each fit reads; by default the cores are shared among concurrent fits.
+        # Partitions that each fit reads; by default one for every ROWS_PER_FIT_TASK rows.
         self.fit_partitions = fit_partitions
         self.handle_invalid = handle_invalid
         self.validation_share = validation_share
@@ -107,6 +112,16 @@ class Study:
                                     handle_invalid=self.handle_invalid)
         return write_once(self.spark, df, f"{self.out_dir}/{name}")
 
+    @cached_property
+    def text_vectors(self) -> DataFrame:
+        """The mean word vectors of each current report's description (5 wide) and weather text (3 wide)."""
+        words = write_once(self.spark, text.tokenize(
+            self.latest_of(["Description", "Weather_Condition"]), {"Description": "desc_words", "Weather_Condition": "weather_words"}
+        ).select(ID, "desc_words", "weather_words"), f"{self.out_dir}/text_words")
+        return write_once(self.spark, text.embed(
+            words, {"desc_words": ("desc_vector", TEXT_VECTORS["desc_vector"]),
+                    "weather_words": ("weather_vector", TEXT_VECTORS["weather_vector"])}), f"{self.out_dir}/text_vectors")
+
     # -- model inputs -----------------------------------------------------------------
     def subset_columns(self, subset: str) -> list[str]:
         return [c for c, _ in self.groups.subsets()[subset]]
@@ -114,8 +129,7 @@ class Study:
     def max_bins(self, columns: list[str]) -> int:
         return max([32, *(n for c, n in self.levels.items() if c in columns)])
 
-    def model_rows(self, columns: list[str], complete_in: list[str] | None = None,
-                   for_search: bool = False) -> DataFrame:
+    def model_rows(self, columns: list[str], complete_in: list[str] | None = None) -> DataFrame:
         """Rows complete in ``columns`` with ``features``, ``label`` and ``split``.
 
         Indexed categories are marked as such, with as many levels as the dictionary lists, so
@@ -124,11 +138,13 @@ class Study:
         """
         required = list(dict.fromkeys(list(columns) + list(complete_in or [])))
         base = self.clean(with_state="StateId" in required)
+        if set(required) & set(TEXT_FEATURES):
+            base = base.join(self.text_vectors.select(ID, *[
+                F.col(name)[k].alias(f"{name}_{k + 1}") for name, size in TEXT_VECTORS.items() for k in range(size)]), ID)
         rows = cleaning.complete_cases(base, required).where(F.col(LABEL).isNotNull())
         rows = rows.withColumns({c: nominal(c, n) for c, n in self.levels.items() if c in columns})
         rows = feat.assemble(rows, columns).select(ID, nominal(LABEL, NUM_CLASSES), "features")
-        cores = self.spark.sparkContext.defaultParallelism
-        parts = self.fit_partitions or max(1, cores // (self.parallelism if for_search else 1))
+        parts = self.fit_partitions or -(-max(1, self.clean().count()) // ROWS_PER_FIT_TASK)
         return feat.train_test_split(rows.repartition(parts, ID), validation_share=self.validation_share)
 
     def model_config(self, columns: list[str]) -> M.ModelConfig:
@@ -147,13 +163,9 @@ class Study:
         key = hashlib.sha1(json.dumps([grid, cols, complete_in, self.validation_share],
                                       sort_keys=True).encode()).hexdigest()[:10]
         select_on = "test" if self.validation_share is None else "validation"
-        return tuning.search(self.spark, self.model_rows(cols, complete_in, for_search=True), family, subset, units,
+        return tuning.search(self.spark, self.model_rows(cols, complete_in), family, subset, units,
                              out_dir=f"{self.out_dir}/tuning/{family}/{subset}/{key}",
-                             parallelism=self._pool(family), select_on=select_on)
-
-    def _pool(self, family: str) -> int:
-        # A boosted fit already runs one binary model per class concurrently.
-        return max(1, self.parallelism // 2) if family == "boosted_trees" else self.parallelism
+                             parallelism=self.parallelism, select_on=select_on)
 
     # -- baselines --------------------------------------------------------------------
     def majority(self, rows: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def test_majority_floor_law(floor):
         assert r.weighted_f1 == pytest.approx(2 * r.accuracy ** 2 / (1 + r.accuracy))
 
 
-@pytest.mark.parametrize("name", ["decision_tree", "random_forest", "mlp", "state_category_tree"])
+@pytest.mark.parametrize("name", ["decision_tree", "random_forest", "boosted_trees", "mlp", "state_category_tree"])
 def test_classifier_scores_each_test_id_once_and_beats_floor(spark, sf, floor, test_ids, name):
     out = getattr(Q, name)(spark, sf)
     ids = [r.ID for r in out.select("ID").collect()]

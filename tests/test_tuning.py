@@ -1,5 +1,6 @@
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabstudy.operators import models as M
@@ -90,16 +91,15 @@ def test_trial_table_round_trip_is_exact(spark, scratch):
     assert text[0].split("|")[:3] == ["family", "subset", "trial"] and len(text) == 3
 
 
-def test_boosted_prefixes_equal_separately_fitted_models(spark, scratch):
+def test_boosted_search_scores_and_saves_the_model_of_each_trial(spark, scratch):
     data = separable_rows(spark, n=300)
-    train = data.where("split = 'train'")
-    long = M.boosted_trees(3, 6, 0.3).fit(train)
-    short = M.boosted_trees(3, 3, 0.3).fit(train)
-    pref = M.boosted_margins(long, data, [3, 6], scratch).select("ID", "prediction_3", "prediction_6")
-    a = short.transform(data).select("ID", F.col("prediction").alias("s"))
-    b = long.transform(data).select("ID", F.col("prediction").alias("l"))
-    joined = pref.join(a, "ID").join(b, "ID")
-    assert joined.where("prediction_3 != s or prediction_6 != l").count() == 0
+    grid = [{"max_depth": 3, "rounds": r, "learning_rate": lr} for r in (2, 6) for lr in (0.1, 0.5)]
+    res = tuning.search(spark, data, "boosted_trees", "all", tuning.family_units("boosted_trees", grid), scratch)
+    test = data.where("split = 'test'")
+    alone = M.boosted_trees(3, res.best_params["rounds"], res.best_params["learning_rate"]).fit(data.where("split = 'train'"))
+    for model in (alone, M.load_model("boosted_trees", res.model_path)):
+        right = model.transform(test).where("label = prediction").count()
+        assert right / test.count() == pytest.approx(res.rows[res.best_trial][7])
 
 
 def test_validation_split_chooses_the_winner(spark):
