@@ -92,3 +92,24 @@ def row_loss_in_one_pass(df: DataFrame, kept: "F.Column") -> DataFrame:
         F.when(F.col("n_before") == 0, F.lit(None).cast("double"))
         .otherwise((F.col("n_before") - F.col("n_after")) / F.col("n_before")).alias("lost_fraction"),
     )
+
+
+def severity_bias(reports: DataFrame, group: str = "State", rater: str = "Source") -> DataFrame:
+    """How much higher a rater grades accidents in one group than in all others.
+
+    Per group and rater: the share of severity 3 among severities 2 and 3, the same share over the
+    rater's other groups together, and their difference.  Shares of nothing are null.
+    """
+    counts = reports.groupBy(group, rater).agg(
+        F.count("*").alias("n_reports"), F.count_if(F.col("Severity") == 2).alias("n_2"),
+        F.count_if(F.col("Severity") == 3).alias("n_3"))
+    totals = counts.groupBy(rater).agg(F.sum("n_2").alias("all_2"), F.sum("n_3").alias("all_3"))
+
+    def share(twos, threes):
+        return threes / F.nullif(twos + threes, F.lit(0))
+
+    return (counts.join(totals, counts[rater].eqNullSafe(totals[rater])).drop(totals[rater])
+            .withColumn("share_3", share(F.col("n_2"), F.col("n_3")))
+            .withColumn("elsewhere_share_3", share(F.col("all_2") - F.col("n_2"), F.col("all_3") - F.col("n_3")))
+            .select(group, rater, "n_reports", "n_2", "n_3", "share_3", "elsewhere_share_3",
+                    (F.col("share_3") - F.col("elsewhere_share_3")).alias("bias")))

@@ -9,7 +9,7 @@ as a window with ``row_number`` would.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,16 +48,8 @@ def drop_exact_duplicates(df: DataFrame, count_col: str = "n_copies") -> DataFra
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).cast("bigint").alias(count_col))
 
 
-def merge_report_redeliveries(table: DataFrame, landed: DataFrame) -> DataFrame:
-    """Upsert landed report rows into the report table, keeping the latest per id.
-
-    ``table`` has the 46 report columns and ``ingested_at`` (and may carry ``origin`` from
-    an earlier merge); ``landed`` has those plus ``file_name`` and ``line_no``.  The winner
-    per id has the greatest ``ingested_at``; on a tie a landed row beats a table row, and
-    between landed rows the greater file name, then line number, wins.  The rule only
-    depends on the rows, so merging the result with the same landed rows again changes
-    nothing.
-    """
+def _deliveries(table: DataFrame, landed: DataFrame) -> DataFrame:
+    """All deliveries of the report table and of landed files; ``_rank`` puts landed ones higher."""
     payload = REPORT_NAMES[1:] + [INGESTED_AT]
     table_origin = F.col("origin") if "origin" in table.columns else F.lit("table")
     t = table.select(
@@ -72,9 +64,23 @@ def merge_report_redeliveries(table: DataFrame, landed: DataFrame) -> DataFrame:
         F.col("file_name"),
         F.col("line_no"),
     )
-    both = t.unionByName(lnd).withColumn(
+    return t.unionByName(lnd).withColumn(
         "_rank", F.when(F.col("origin") == "landed", F.lit(1)).otherwise(F.lit(0))
     )
+
+
+def merge_report_redeliveries(table: DataFrame, landed: DataFrame) -> DataFrame:
+    """Upsert landed report rows into the report table, keeping the latest per id.
+
+    ``table`` has the 46 report columns and ``ingested_at`` (and may carry ``origin`` from
+    an earlier merge); ``landed`` has those plus ``file_name`` and ``line_no``.  The winner
+    per id has the greatest ``ingested_at``; on a tie a landed row beats a table row, and
+    between landed rows the greater file name, then line number, wins.  The rule only
+    depends on the rows, so merging the result with the same landed rows again changes
+    nothing.
+    """
+    payload = REPORT_NAMES[1:] + [INGESTED_AT]
+    both = _deliveries(table, landed)
     order_key = [INGESTED_AT, "_rank", "file_name", "line_no"]
     rest = [c for c in payload + ["origin"] if c not in order_key]
     merged = both.groupBy(ID).agg(
@@ -84,3 +90,22 @@ def merge_report_redeliveries(table: DataFrame, landed: DataFrame) -> DataFrame:
         ID, F.col("_v")[INGESTED_AT].alias(INGESTED_AT), F.col("_v")["origin"].alias("origin"),
         *[F.col("_v")[c].alias(c) for c in REPORT_NAMES[1:]],
     )
+
+
+def report_history(table: DataFrame, landed: DataFrame) -> DataFrame:
+    """Every delivered version of each report with the time it was valid.
+
+    One row per report id and ``ingested_at``; deliveries that share both follow the rule of
+    ``merge_report_redeliveries``.  ``changed`` lists the columns that differ from the version before
+    (null for the first).  The rows without ``valid_to`` are the current reports.
+    """
+    order_key = ["_rank", "file_name", "line_no"]
+    versions = _deliveries(table, landed).groupBy(ID, INGESTED_AT).agg(
+        F.max(F.struct(*order_key, F.struct(*REPORT_NAMES[1:]).alias("v"))).alias("d")).select(ID, INGESTED_AT, "d.v")
+    by_id = Window.partitionBy(ID).orderBy(INGESTED_AT)
+    versions = versions.select(
+        ID, F.row_number().over(by_id).alias("version"), F.col(INGESTED_AT).alias("valid_from"),
+        F.lead(INGESTED_AT).over(by_id).alias("valid_to"), "v", F.lag("v").over(by_id).alias("before"))
+    differs = [F.when(~F.col("v")[c].eqNullSafe(F.col("before")[c]), F.lit(c)) for c in sorted(REPORT_NAMES[1:])]
+    changed = F.when(F.col("version") > 1, F.array_compact(F.array(*differs)))
+    return versions.select(ID, "version", "valid_from", "valid_to", changed.alias("changed"), "v.*")

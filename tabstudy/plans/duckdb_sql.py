@@ -250,7 +250,22 @@ SELECT ID,
     for src, dst in (("Description", "desc_words"), ("Weather_Condition", "weather_words"))) + "\nFROM latest"
 
 # Query name -> SQL.
+REGIONAL_SEVERITY_BIAS_SQL = f"""
+WITH c AS (
+  SELECT State, Source, count(*)::BIGINT AS n_reports, count(*) FILTER (Severity = 2)::BIGINT AS n_2,
+         count(*) FILTER (Severity = 3)::BIGINT AS n_3
+  FROM ({LATEST_SQL}) GROUP BY ALL
+), s AS (
+  SELECT c.*, n_3 / nullif(n_2 + n_3, 0) AS share_3,
+         (SELECT sum(o.n_3) / nullif(sum(o.n_2 + o.n_3), 0) FROM c o
+          WHERE o.Source = c.Source AND o.State <> c.State) AS elsewhere_share_3
+  FROM c
+)
+SELECT State, Source, n_reports, n_2, n_3, share_3, elsewhere_share_3, share_3 - elsewhere_share_3 AS bias FROM s
+"""
+
 QUERIES = {
+    "regional_severity_bias": REGIONAL_SEVERITY_BIAS_SQL,
     "latest_report_versions": LATEST_REPORT_VERSIONS_SQL,
     "drop_exact_duplicates": DROP_EXACT_DUPLICATES_SQL,
     "rare_class_rows": RARE_CLASS_ROWS_SQL,

@@ -19,12 +19,14 @@ from tabstudy.operators import cleaning, explain, features as feat, models as M,
 from tabstudy.operators import clustering, scaling, text
 from tabstudy.operators.categories import category_cardinality as cardinality, encode_categories as encode
 from tabstudy.operators.versions import drop_exact_duplicates as dedupe, merge_report_redeliveries as merge
+from tabstudy.operators.versions import report_history as history
+from tabstudy.plans import trust
 from tabstudy.plans.jobs import (
     ablate, batch_study, compare, explain_best_tree, explore_clusters, refresh_cleaned, score_landed,
     state_variant_study, tune_classifiers,
 )
 from tabstudy.plans.presets import ABLATION_SUBSETS, ANCHOR_PAIRS, LEAVE_ONE_OUT, MINIMAL_SUBSETS
-from tabstudy.plans.study import TEXT_FEATURES, Study
+from tabstudy.plans.study import TEXT_FEATURES, Study, write_once
 from tabstudy.schema import (
     CATEGORY_OUTPUTS, CONTINUOUS_FEATURES, FEATURES_25, ID, INGESTED_AT, LABEL, REPORT_NAMES, UNUSED_COLUMNS,
 )
@@ -43,6 +45,8 @@ INGEST_ORDER = ["file_name", "line_no", ID, "Source", "Severity", "Start_Time",
                                          "Start_Lng", "Distance_mi", "Temperature_F", "Description")]
 CSV_SCAN_ORDER = [ID, "Severity", "Start_Time", "End_Time", "Start_Lat", "Start_Lng", "Source"] + [
     c for c in REPORT_NAMES if c not in (ID, "Severity", "Start_Time", "End_Time", "Start_Lat", "Start_Lng", "Source")]
+HISTORY_ORDER = [ID, "version", "valid_from", "valid_to", "changed", "Severity", "End_Time", "Source", "Start_Time"] + [
+    c for c in REPORT_NAMES if c not in (ID, "Severity", "End_Time", "Source", "Start_Time")]
 STREAM_ORDER = ["file_name", "line_no", ID, INGESTED_AT] + [c for c in REPORT_NAMES if c != ID]
 CLEAN_ORDER = [ID, LABEL] + FEATURES_25
 SUMMARY_COLUMNS = ["subset", "trial", "params", "test_accuracy", "test_f1", "n_train", "n_test"]
@@ -568,3 +572,43 @@ def severity_tree_scores(spark: SparkSession, folder: str) -> DataFrame:
     counts = confusion(model.transform(rows).select("split", LABEL, "prediction"))
     return (accuracy(counts).join(weighted_f1(counts), "split")
             .select("split", F.col("n").alias("n_rows"), "accuracy", "weighted_f1"))
+
+
+# -- trust in the models --------------------------------------------------------------------
+
+def regional_severity_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a feed grades accidents of one state higher than those of all other states."""
+    return profile.severity_bias(Study(spark, folder).latest_of(["State", "Source", "Severity"]))
+
+
+def severity_class_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each classifier family's winner recognises each severity."""
+    return trust.severity_classes(Study(spark, folder)).select(
+        "family", "severity", "support", "predicted", "hits", "precision", "recall", "f1")
+
+
+def yearly_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's severities predicted from all earlier years' reports."""
+    return trust.yearly_backtest(Study(spark, folder))
+
+
+def retrain_and_promote(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved tree against one retrained with the landed reports; the better one is published."""
+    return trust.retrain_and_promote(Study(spark, folder))
+
+
+def rare_severity_weighting(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether weighting rare severities makes a tree find them, and at what cost."""
+    return trust.rare_severity_weighting(Study(spark, folder))
+
+
+def smallest_feature_set(spark: SparkSession, folder: str) -> DataFrame:
+    """The few features that predict severity about as well as all of them."""
+    return trust.smallest_feature_set(Study(spark, folder))
+
+
+def report_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered version of each report and when it was valid (written)."""
+    s = Study(spark, folder)
+    landed = landed_csv.good_report_rows(landed_csv.parse_landed_lines(s.lines))
+    return write_once(spark, history(s.reports, landed), f"{s.out_dir}/report_history").select(*HISTORY_ORDER)

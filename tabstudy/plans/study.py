@@ -137,14 +137,18 @@ class Study:
         know them even if the training rows lack one.
         """
         required = list(dict.fromkeys(list(columns) + list(complete_in or [])))
-        base = self.clean(with_state="StateId" in required)
+        return self.rows_of(self.clean(with_state="StateId" in required), columns, complete_in)
+
+    def rows_of(self, base: DataFrame, columns: list[str], complete_in: list[str] | None = None) -> DataFrame:
+        """``model_rows`` of any cleaned table that was encoded with this study's dictionary."""
+        required = list(dict.fromkeys(list(columns) + list(complete_in or [])))
+        parts = self.fit_partitions or -(-max(1, base.count()) // ROWS_PER_FIT_TASK)
         if set(required) & set(TEXT_FEATURES):
             base = base.join(self.text_vectors.select(ID, *[
                 F.col(name)[k].alias(f"{name}_{k + 1}") for name, size in TEXT_VECTORS.items() for k in range(size)]), ID)
         rows = cleaning.complete_cases(base, required).where(F.col(LABEL).isNotNull())
         rows = rows.withColumns({c: nominal(c, n) for c, n in self.levels.items() if c in columns})
         rows = feat.assemble(rows, columns).select(ID, nominal(LABEL, NUM_CLASSES), "features")
-        parts = self.fit_partitions or -(-max(1, self.clean().count()) // ROWS_PER_FIT_TASK)
         return feat.train_test_split(rows.repartition(parts, ID), validation_share=self.validation_share)
 
     def model_config(self, columns: list[str]) -> M.ModelConfig:

@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import types as T
 
@@ -12,12 +13,30 @@ def test_tokens_keep_inner_and_leading_empties_and_drop_trailing(spark):
     assert got == [["a", "", "b."], [""], ["", "x"], [], [""], ["a b"]]
 
 
-def test_embedding_is_mean_of_word_vectors(spark):
+def test_a_text_has_the_mean_vector_of_its_words(spark):
     # Made-up short texts for the test.
-    df = spark.createDataFrame([(["a", "b"],), (["a"],), (["b", "b", "c"],), ([],)], "w array<string>")
-    out = text.embed(df, {"w": ("v", 4)}, num_partitions=1, keep_vectors=False).collect()
-    assert all(len(r.v) == 4 for r in out)
-    assert out[3].v == [0.0, 0.0, 0.0, 0.0]
+    texts = [["lane", "closed"], ["lane"], ["closed", "closed", "rare", ""], [], [""], ["lane", "closed", "fog"]]
+    df = spark.createDataFrame(list(enumerate(texts)), "ID long, w array<string>").repartition(3)
+    vectors = text.word_vectors(df, "w", 3, contexts=2)
+    known = {r.word: r.vector for r in vectors.collect()}
+    assert set(known) == {"lane", "closed", "rare", "fog"} and any(known["rare"])
+    for r in text.mean_vectors(df, "w", vectors, "v", 3).collect():
+        words = [w for w in texts[r.ID] if w]
+        expected = [sum(known[w][k] for w in words) / len(words) if words else 0.0 for k in range(3)]
+        assert r.v == pytest.approx(expected)
+
+
+def test_words_in_like_company_have_like_vectors(spark):
+    # Made-up texts: ice and snow close roads, sun and heat open pools.
+    texts = [[w, "road", "closed"] for w in ("ice", "snow") * 9] + [[w, "pool", "open"] for w in ("sun", "heat") * 9]
+    df = spark.createDataFrame(list(enumerate(texts)), "ID long, w array<string>")
+    known = {r.word: np.array(r.vector) for r in text.word_vectors(df, "w", 2, contexts=4).collect()}
+    assert np.linalg.norm(known["ice"] - known["snow"]) < 1e-6 < np.linalg.norm(known["ice"] - known["sun"])
+
+
+def test_texts_without_words_have_zero_vectors(spark):
+    df = spark.createDataFrame([(1, [""]), (2, [])], "ID long, w array<string>")
+    assert {tuple(r.v) for r in text.embed(df, {"w": ("v", 2)}).collect()} == {(0.0, 0.0)}
 
 
 def test_schema_check_on_a_report_table(spark):
