@@ -71,3 +71,13 @@ def test_kmeans_rows_sit_at_nearest_centre_and_wcss_adds_up(spark):
     assert out[0].wcss == pytest.approx(total)
     elbow = clustering.elbow(spark, df, "cluster_features", [2, 3]).orderBy("k").collect()
     assert [r.k for r in elbow] == [2, 3] and all(r.wcss > 0 for r in elbow)
+
+
+def test_elbow_costs_are_those_of_the_final_centres(spark):
+    rng = np.random.default_rng(2)
+    points = [(str(i), [float(x) for x in rng.normal(i % 3 * 4, 1, 2)]) for i in range(90)]
+    df = spark.createDataFrame(points, "ID string, x array<double>").repartition(2)
+    costs = {r.k: r.wcss for r in clustering.elbow(spark, df, "x", ks=(2, 3)).collect()}
+    for k, cost in costs.items():
+        assert cost == pytest.approx(clustering.kmeans_assign(df, "x", k).first().wcss)
+    assert costs[3] < costs[2]

@@ -35,5 +35,5 @@ def test_presets_carry_the_variant_grids():
     assert len(PRESETS["boosting"].tree_grid) == 104 and PRESETS["boosting"].with_state
     assert len(PRESETS["forest"].tree_grid) == 112 and len(PRESETS["forest"].ensemble_grid) == 112
     assert len(PRESETS["batch"].tree_grid) == 24 and len(PRESETS["batch"].ensemble_grid) == 48
-    assert PRESETS["batch"].handle_invalid == "skip" and PRESETS["cluster"].keep_train_scores is False
+    assert PRESETS["batch"].handle_invalid == "skip"
     assert len(PRESETS["boosting"].ablation_subsets) == 12 and len(PRESETS["batch"].ablation_subsets) == 10

@@ -57,7 +57,7 @@ def test_float_is_not_double(spark):
 @pytest.fixture()
 def tables(small_dir, scratch):
     for name in ("crash_reports", "report_csv_lines", "feature_groups"):
-        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), scratch)
+        shutil.copyfile(os.path.join(small_dir, f"{name}.parquet"), os.path.join(scratch, f"{name}.parquet"))
     return scratch
 
 
@@ -68,7 +68,7 @@ def test_replaced_tables_give_new_results(spark, tables):
     fewer = spark.read.parquet(path).where("Source = 'Source1'").coalesce(1)
     fewer.write.parquet(f"{tables}/new")
     part = next(f for f in os.listdir(f"{tables}/new") if f.endswith(".parquet"))
-    shutil.copy(f"{tables}/new/{part}", path)
+    shutil.copyfile(f"{tables}/new/{part}", path)
     assert Study(spark, tables).out_dir != again
     assert 0 < Q.clean_table(spark, tables).count() < before
     assert {r.value for r in Q.index_categories(spark, tables).where("column_name = 'Source'").collect()} == {"Source1"}
@@ -80,7 +80,7 @@ def test_bad_severity_fails_even_where_the_row_is_dropped(spark, tables):
     bad = rows.limit(1).withColumns({"ID": F.lit("A-bad"), "Severity": F.lit(9), "Sunrise_Sunset": F.lit(None).cast("string")})
     rows.unionByName(bad).coalesce(1).write.parquet(f"{tables}/new")
     part = next(f for f in os.listdir(f"{tables}/new") if f.endswith(".parquet"))
-    shutil.copy(f"{tables}/new/{part}", path)
+    shutil.copyfile(f"{tables}/new/{part}", path)
     with pytest.raises(ValueError, match="found 9"):
         Q.clean_table(spark, tables)
 
