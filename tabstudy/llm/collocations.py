@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tabstudy.llm.storage import settle
 
-DOCS_PER_SLICE = 4000
+DOCS_PER_SLICE = 1500
 # Phrases in one trie, about 50 MB; more phrases make more tries, which tasks walk one after another.
 PHRASES_PER_TRIE = 1_000_000
 BREAKS = r"[.,;:!?\n\x0b\x0c\r]+"
