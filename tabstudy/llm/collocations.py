@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tabstudy.llm.storage import settle
 
-DOCS_PER_SLICE = 1500
+DOCS_PER_SLICE = 2500
 # Phrases in one trie, about 50 MB; more phrases make more tries, which tasks walk one after another.
 PHRASES_PER_TRIE = 1_000_000
 BREAKS = r"[.,;:!?\n\x0b\x0c\r]+"
@@ -126,11 +126,16 @@ def _code(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
                     codes = np.array([0 if w == "\n" else xxhash.xxh64_intdigest(prefix + w) >> 1 | 1 if w else -1
                                       for w in distinct], np.int64)
                     counts, real = np.bincount(places, minlength=len(distinct)), codes > 0
-                    text = codes[places]
+                    text, bounds = codes[places], words.offsets.to_numpy() - words.offsets[0].as_py()
+                    bounds = np.append(0, np.cumsum(text >= 0))[bounds] * 8
+                    blobs = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [
+                        None, pa.py_buffer(bounds), pa.py_buffer(text[text >= 0])])
+                    # The first text's row also carries the words of all.
+                    first = np.append(0, np.full(len(texts), real.sum())).astype(np.int32)
                     yield pa.RecordBatch.from_arrays([
-                        pa.array([text[text >= 0].tobytes()], pa.binary()), pa.array([lang.as_py()], pa.string()),
-                        *(pa.ListArray.from_arrays(pa.array([0, int(real.sum())], pa.int32()), x)
-                          for x in (coded.dictionary.filter(pa.array(real)), pa.array(codes[real]), pa.array(counts[real])))],
+                        blobs.cast(pa.binary()), pa.array([lang.as_py()] * len(texts), pa.string()),
+                        *(pa.ListArray.from_arrays(pa.array(first), x) for x in (
+                            coded.dictionary.filter(pa.array(real)), pa.array(codes[real]), pa.array(counts[real])))],
                         names=["codes", "lang", "words", "word_codes", "word_counts"])
 
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang")
@@ -152,8 +157,8 @@ def _count(texts: DataFrame, tries: list[Broadcast], length: int) -> DataFrame:
     """``w1, w2, ..., n``: how often each phrase of ``length`` words occurs, if both its halves are in the tries."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for blob in batch.column(0):
-                codes = np.frombuffer(blob.as_buffer(), np.int64)
+            for k in range(0, batch.num_rows, DOCS_PER_SLICE):
+                codes = np.frombuffer(b"".join(batch.column(0).slice(k, DOCS_PER_SLICE).to_pylist()), np.int64)
                 accepted, before = np.full(len(codes), -1, np.int64), 0
                 for trie in tries:
                     found = trie.value.find(codes)
