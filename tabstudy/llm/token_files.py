@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 TOKEN_SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
-DOCS_PER_SLICE = 1000
+DOCS_PER_SLICE = 2000
 # Distinct words that a worker remembers before it starts afresh: about 100 MB.
 WORD_MEMORY = 500_000
 # A word of precomposed Latin letters, and the punctuation after it.
