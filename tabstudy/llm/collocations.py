@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from tabstudy.llm.storage import settle
 
-DOCS_PER_SLICE = 2500
+DOCS_PER_SLICE = 1500
+# Texts whose positions walk the tries at once; each position takes about 100 bytes meanwhile.
+DOCS_PER_WALK = 500
 # Phrases in one trie, about 50 MB; more phrases make more tries, which tasks walk one after another.
 PHRASES_PER_TRIE = 1_000_000
 BREAKS = r"[.,;:!?\n\x0b\x0c\r]+"
@@ -157,8 +159,8 @@ def _count(texts: DataFrame, tries: list[Broadcast], length: int) -> DataFrame:
     """``w1, w2, ..., n``: how often each phrase of ``length`` words occurs, if both its halves are in the tries."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(0, batch.num_rows, DOCS_PER_SLICE):
-                codes = np.frombuffer(b"".join(batch.column(0).slice(k, DOCS_PER_SLICE).to_pylist()), np.int64)
+            for k in range(0, batch.num_rows, DOCS_PER_WALK):
+                codes = np.frombuffer(b"".join(batch.column(0).slice(k, DOCS_PER_WALK).to_pylist()), np.int64)
                 accepted, before = np.full(len(codes), -1, np.int64), 0
                 for trie in tries:
                     found = trie.value.find(codes)
