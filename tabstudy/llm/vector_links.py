@@ -93,6 +93,8 @@ def _unit(lists: pa.Array, width: int) -> np.ndarray:
     sizes = np.diff(lists.offsets.to_numpy())
     out = np.zeros((len(lists), width))
     out[np.arange(width) < sizes[:, None]] = lists.flatten().to_numpy(zero_copy_only=False)
+    # Scaled by a power of two, which is exact, so that no square overflows or vanishes.
+    out = np.ldexp(out, -np.frexp(np.abs(out).max(1, keepdims=True, initial=0))[1])
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
@@ -129,33 +131,35 @@ def _compare(group: pa.Table, width: int, min_cosine: float) -> pa.Table:
 
 
 def vector_links(vectors: DataFrame, min_cosine: float = 0.98, recall: float = 0.97, max_sample: int = 20_000,
-                 id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
+                 per_cell: int = VECTORS_PER_CELL, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """One row per vector: ``vec_id, n_links, component_id, kept``.
 
     Vectors link when their labels are equal and their cosine is at least ``min_cosine``.
     ``n_links`` counts the others linked directly, ``component_id`` is the smallest id
-    reachable over links, and ``kept`` marks the vector of that id.  Vectors without label,
-    null, empty or zero ones, and those with a null or non-finite component link with nothing.
-    Equal vectors are compared once.  Vectors of unequal length never link.  The codebooks are
-    fitted on at most ``max_sample`` vectors; every vector is indexed.
+    reachable over links, and ``kept`` marks the vector of that id.  Vectors without label or
+    id, null, empty or zero ones, and those with a null or non-finite component link with
+    nothing.  Equal vectors are compared once.  Vectors of unequal length never link.  The
+    codebooks are fitted on at most ``max_sample`` vectors, for about ``per_cell`` vectors a
+    cell; every vector is indexed.
     """
     spark = vectors.sparkSession
     value = F.col("vector")
-    fine = (F.col("label").isNotNull() & (F.size(value) > 0)
+    fine = (F.col("vec_id").isNotNull() & F.col("label").isNotNull() & (F.size(value) > 0)
             & F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
             & F.exists(value, lambda x: x != 0))
     rows = vectors.select(F.col(id_col).alias("vec_id"), F.col(label_col).alias("label"),
                           F.col(vector_col).cast("array<double>").alias("vector"))
-    usable = rows.where(fine)
-    distinct = settle(usable.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-                      .where("id is not null"), "vectors")
+    # Only vectors of one label and one length are compared.
+    usable = rows.where(fine).withColumn("label", F.struct("label", F.size("vector").alias("size")))
+    distinct = settle(usable.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
+                      "vectors")
     found = distinct.agg(F.count("*"), F.countDistinct("label"), F.max(F.size("vector"))).first()
     n, labels, width = found[0], found[1], found[2]
     alone = F.struct(F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     if not n:
         return rows.select("vec_id", alone.alias("x")).select("vec_id", "x.*", F.lit(True).alias("kept"))
     sample = distinct.orderBy(F.xxhash64("id")).limit(max_sample).select("vector").toArrow().combine_chunks()
-    codewords = max(2, min(1024, round(math.sqrt(n / labels / VECTORS_PER_CELL))))
+    codewords = max(2, min(1024, round(math.sqrt(n / labels / per_cell))))
     index = spark.sparkContext.broadcast(
         MultiIndex(_unit(sample.column("vector").chunk(0), width), codewords, min_cosine, recall))
 
