@@ -291,7 +291,7 @@ def test_grades_of_held_out_documents(spark, data_dir, docs, empty):
     assert model.select(empty).count() == 0 and model.select(docs).columns == docs.columns
 
 
-def test_wrapped_licence_notices_are_found_once(spark, docs):
+def test_wrapped_licence_notices_are_found_once(spark, docs, empty):
     headers = {
         "gpl": ["This program is free software: you can redistribute it and/or modify",
                 "it under the terms of the GNU General Public License as published by",
@@ -307,10 +307,16 @@ def test_wrapped_licence_notices_are_found_once(spark, docs):
     }
     gpl2 = [headers["gpl"][0].replace("software:", "software;"), headers["gpl"][1],
             "the Free Software Foundation; either version 2 of the License, or"]
-    cases = [*headers.items(), ("gpl", gpl2)]
+    # Made-up wrapping: over six lines, and with one word on each line.
+    words = headers["apache"][0].split() + headers["apache"][1].split()
+    narrow = [" ".join(words[i:i + 4]) for i in range(0, len(words), 4)]
+    cases = [*headers.items(), ("gpl", gpl2), ("apache", narrow), ("apache", words)]
+    assert len(narrow) == 6
     texts = [(i, "\n".join(["ban ken list.", "", *(f" * {x}" for x in lines), "", "mor sun."]))
              for i, (_, lines) in enumerate(cases)]
     # The same id twice: each row has its own notice.
-    found = licences.fit_licences(docs).scan(spark.createDataFrame(texts + texts[:1], "doc_id long, text string"))
+    model = licences.fit_licences(docs)
+    found = model.scan(spark.createDataFrame(texts + texts[:1], "doc_id long, text string"))
     got = sorted((r.doc_id, r.family, r.paragraph) for r in found.where("confirmed").collect())
     assert got == sorted((i, family, 2) for i, (family, _) in [(0, cases[0]), *enumerate(cases)])
+    assert model.scan(empty).count() == 0
