@@ -43,7 +43,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.latin = False
+        self.plain = False
         self._forget()
         self.by_word = not any(c.isspace() for t in added for c in t) and self._same_by_word(self.PROBES)
         # Latin words often need only lower case and the model, apart from the punctuation after
@@ -51,8 +51,8 @@ class WordEncoder:
         # composes accents first.
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer else None
         self.letters = {ord(c): split(c)[0][0] for c in LATIN_LETTERS} if self.by_word and split else {}
-        self.latin = bool(self.letters) and not any(map(LATIN_WORD, added))
-        self.latin = self.latin and self._same_by_word(("Été, word. QZXWVK! Tokenizers?! straßen;", "Añb: ÀÖØöøÿ ÞÐ..."))
+        self.plain = bool(self.letters) and not any(map(LATIN_WORD, added))
+        self.plain = self.plain and self._same_by_word(("Été, word. QZXWVK! Tokenizers?! straßen;", "Añb: ÀÖØöøÿ ÞÐ..."))
         self._forget()
 
     def _same_by_word(self, texts: tuple[str, ...]) -> bool:
@@ -83,7 +83,7 @@ class WordEncoder:
     def _places(self, words: list[str]) -> np.ndarray:
         """The place of each word in the memory, where new words are added."""
         new = [w for w in words if w not in self.places]
-        split = {w: m.groups() for w in new if (m := LATIN_WORD(w))} if self.latin else {}
+        split = {w: m.groups() for w in new if (m := LATIN_WORD(w))} if self.plain else {}
         stems = list({s: None for w, _ in split.values() if (s := w.lower()) not in self.places})
         found = [[t.id for t in self.tokenizer.model.tokenize(s.translate(self.letters))] for s in stems]
         self._remember(stems, np.fromiter(chain.from_iterable(found), np.int32), [len(x) for x in found])
