@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabstudy.operators import text
@@ -34,6 +35,14 @@ def test_words_in_like_company_have_like_vectors(spark):
     assert np.linalg.norm(known["ice"] - known["snow"]) < 1e-6 < np.linalg.norm(known["ice"] - known["sun"])
 
 
+def test_no_table_of_texts_is_sent_to_every_task(spark):
+    # Made-up texts for the test.
+    df = spark.range(50).select(F.col("id").alias("ID"), F.split(F.lit("lane closed"), " ").alias("w"), F.split(F.lit("fog rain"), " ").alias("v"))
+    found = text.embed(df, {"w": ("a", 2), "v": ("b", 2)})
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == 50 and plan.count("Join") == 1
+
+
 def test_texts_without_words_have_zero_vectors(spark):
     df = spark.createDataFrame([(1, [""]), (2, [])], "ID long, w array<string>")
     assert {tuple(r.v) for r in text.embed(df, {"w": ("v", 2)}).collect()} == {(0.0, 0.0)}
