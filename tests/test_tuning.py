@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tabstudy.operators import models as M
 from tabstudy.operators import tuning
+from tabstudy.sources.model_io import save_model, scan_tree_nodes
 from tabstudy.sources.trial_io import read_trials, write_trials
 from tests.helpers import separable_rows
 
@@ -102,6 +103,22 @@ def test_boosted_search_scores_and_saves_the_model_of_each_trial(spark, scratch)
         assert right / test.count() == pytest.approx(res.rows[res.best_trial][7])
 
 
+@pytest.mark.parametrize("family", ["decision_tree", "random_forest"])
+def test_one_fit_for_all_depths_finds_the_models_of_separate_fits(spark, scratch, family):
+    data = separable_rows(spark)
+    grid = [{"max_depth": d, "min_instances_per_node": m} for d in (1, 3, 6) for m in (1, 4)]
+    units, alone = tuning.nested_units(family, grid), tuning.family_units(family, grid)
+    assert len(units) == 2
+    found = tuning.search(spark, data, family, "all", units, scratch)
+    assert found.rows == tuning.search(spark, data, family, "all", alone).rows
+    train = data.where("split = 'train'")
+    models = units[0].fit(train)
+    for k, depth in ((0, 1), (2, 3), (4, 6)):
+        nodes = [scan_tree_nodes(spark, save_model(m, f"{scratch}/{depth}{name}")).collect()
+                 for name, m in (("nested", models[depth]), ("alone", alone[k].fit(train)))]
+        assert nodes[0] == nodes[1] and models[depth].getOrDefault("maxDepth") == depth
+
+
 def test_validation_split_chooses_the_winner(spark):
     from tabstudy.functions.columns import split_side
     data = separable_rows(spark).drop("split").withColumn(
