@@ -81,3 +81,13 @@ def test_elbow_costs_are_those_of_the_final_centres(spark):
     for k, cost in costs.items():
         assert cost == pytest.approx(clustering.kmeans_assign(df, "x", k).first().wcss)
     assert costs[3] < costs[2]
+
+
+def test_clustering_tasks_grow_in_number_not_in_size(spark, small_dir, scratch, monkeypatch):
+    from tabstudy.plans import study
+    rows = study.Study(spark, small_dir, out_dir=scratch).cluster_rows()
+    monkeypatch.setattr(study, "ROWS_PER_FIT_TASK", 100)
+    spread = study.Study(spark, small_dir, out_dir=scratch).cluster_rows()
+    assert "repartition" in spread._jdf.queryExecution().toString().lower()
+    assert spread.rdd.getNumPartitions() > 5
+    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, rows.collect()))
