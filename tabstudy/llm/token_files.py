@@ -11,7 +11,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 TOKEN_SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
-DOCS_PER_SLICE = 2000
+DOCS_PER_SLICE = 1000
 # Distinct words that a worker remembers before it starts afresh: about 100 MB.
 WORD_MEMORY = 500_000
-# A word of precomposed Latin letters, and the punctuation after it.
-LATIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)").fullmatch
+# A word of precomposed Latin letters may have punctuation after it.
+LETTERS, TAIL = "[A-Za-zÀ-ÖØ-öø-ÿ]+", ".,;:!?#$%&*"
+LATIN_WORD, LATIN_STEM = (re.compile(x).fullmatch for x in (f"{LETTERS}[{TAIL}]*", LETTERS))
 LATIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
 
@@ -43,7 +44,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.plain = False
+        self.plain, self.letters = False, {}
         self._forget()
         self.by_word = not any(c.isspace() for t in added for c in t) and self._same_by_word(self.PROBES)
         # Latin words often need only lower case and the model, apart from the punctuation after
@@ -51,13 +52,14 @@ class WordEncoder:
         # composes accents first.
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer else None
         self.letters = {ord(c): split(c)[0][0] for c in LATIN_LETTERS} if self.by_word and split else {}
-        self.plain = bool(self.letters) and not any(map(LATIN_WORD, added))
-        self.plain = self.plain and self._same_by_word(("Été, word. QZXWVK! Tokenizers?! straßen;", "Añb: ÀÖØöøÿ ÞÐ..."))
+        self.plain = all(self.letters.get(ord(c)) == c for c in "abcdefghijklmnopqrstuvwxyz")
+        self.plain = self.plain and not any(map(LATIN_WORD, added))
+        self.plain = self.plain and self._same_by_word((
+            "Été, word. QZXWVK! Tokenizers?! straßen;", "Añb: ÀÖØöøÿ ÞÐ... a#$ É%,&*"))
         self._forget()
 
     def _same_by_word(self, texts: tuple[str, ...]) -> bool:
-        return all(self._whole([text])[0].tolist() == self._ids(self._places(text.replace("\n", " ").split(" ")))[0].tolist()
-                   for text in texts)
+        return all(self._whole([text])[0].tolist() == self._encode_words(pa.array([text]))[0].tolist() for text in texts)
 
     def _forget(self) -> None:
         """Start an empty word memory: each word's place, and the ids of all words with their bounds."""
@@ -80,39 +82,49 @@ class WordEncoder:
         shift = np.repeat(self.bounds[at] - (ends - counts), counts)
         return self.ids[np.arange(len(shift)) + shift], counts
 
-    def _places(self, words: list[str]) -> np.ndarray:
+    def _places(self, words: pa.Array) -> np.ndarray:
         """The place of each word in the memory, where new words are added."""
-        new = [w for w in words if w not in self.places]
-        split = {w: m.groups() for w in new if (m := LATIN_WORD(w))} if self.plain else {}
-        stems = list({s: None for w, _ in split.values() if (s := w.lower()) not in self.places})
-        found = [[t.id for t in self.tokenizer.model.tokenize(s.translate(self.letters))] for s in stems]
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        at = np.fromiter(map(self.places.get, distinct, repeat(-1)), np.int64, len(distinct))
+        missing = np.flatnonzero(at < 0)
+        stems, others = [], []
+        for k in missing.tolist():
+            (stems if self.plain and LATIN_STEM(distinct[k]) else others).append(distinct[k])
+        model, letters = self.tokenizer.model.tokenize, self.letters
+        found = [[t.id for t in model(s if s.isascii() else s.translate(letters))] for s in stems]
         self._remember(stems, np.fromiter(chain.from_iterable(found), np.int32), [len(x) for x in found])
-        others = {w for w in new if w not in split} | {tail for _, tail in split.values()}
-        others = [w for w in others if w not in self.places]
         found = self._whole(others)
         self._remember(others, np.concatenate([np.empty(0, np.int32), *found]), [len(x) for x in found])
-        joined = [w for w in dict.fromkeys(split) if w not in self.places]
-        parts = np.fromiter((self.places[p] for w in joined for p in (split[w][0].lower(), split[w][1])), np.int64)
-        ids, counts = self._ids(parts)
-        self._remember(joined, ids, counts.reshape(-1, 2).sum(axis=1))
-        return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-
-    def _words(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
-        """The words of each text, and the place in the memory of each of them."""
+        at[missing] = [self.places[distinct[k]] for k in missing.tolist()]
+        return at[coded.indices.to_numpy()]
+
+    def _words(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+        """The words of each text, and the places in the memory of each word and of the punctuation after it."""
         if len(self.places) > WORD_MEMORY:
             self._forget()
         words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
-        at = self._places(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        return words, at[coded.indices.to_numpy(zero_copy_only=False)]
+        stems, tails = coded.dictionary, pa.array([""] * len(coded.dictionary), pa.string())
+        if self.plain:
+            latin = pc.match_substring_regex(stems, f"^{LETTERS}[{TAIL}]*$")
+            tails = pc.if_else(latin, pc.replace_substring_regex(stems, f"^{LETTERS}", ""), "")
+            stems = pc.if_else(latin, pc.utf8_lower(pc.utf8_rtrim(stems, TAIL)), stems)
+        at = np.stack([self._places(stems), self._places(tails)], axis=1)
+        return words, at, coded.indices.to_numpy()
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+        """All ids of ``texts`` in one array, the number of ids of each word, and the words of each text."""
+        words, at, of = self._words(texts)
+        ids, counts = self._ids(at[of].ravel())
+        return ids, counts.reshape(-1, 2).sum(axis=1), words
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, and the number of ids of each text."""
         if not self.by_word:
             ids = self._whole(texts.to_pylist())
             return np.concatenate([np.empty(0, np.int32), *ids]), np.array([len(x) for x in ids], np.int64)
-        words, at = self._words(texts)
-        ids, counts = self._ids(at)
+        ids, counts, words = self._encode_words(texts)
         before = np.concatenate([[0], np.cumsum(counts)])
         return ids, np.diff(before[words.offsets.to_numpy() - words.offsets[0].as_py()])
 
@@ -130,8 +142,8 @@ class WordEncoder:
         than a piece is cut inside, between two of its tokens.
         """
         if self.by_word:
-            words, at = self._words(texts)
-            flat, counts = words.flatten(), self.bounds[at + 1] - self.bounds[at]
+            words, at, of = self._words(texts)
+            flat, counts = words.flatten(), (self.bounds[at + 1] - self.bounds[at]).sum(axis=1)[of]
             bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
         else:
             flat, counts, bounds = texts, self.encode(texts)[1], np.arange(len(texts) + 1)

@@ -86,6 +86,16 @@ def test_words_have_the_ids_of_the_whole_text():
     assert counts.tolist() == [len(w) for w in want] and ids.tolist() == [i for w in want for i in w]
 
 
+def test_punctuation_after_a_word_is_remembered_apart():
+    import pyarrow as pa
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    text = "Word word, WORD. word$$$ word&& word#! word%*: Évité Évité?"
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert {"word", "évité"} <= set(encoder.places) and not {"word,", "WORD.", "word$$$"} & set(encoder.places)
+
+
 def test_language_of_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     model = language.fit_profiles(docs.where("doc_id % 5 <> 0"), per_language=100)
