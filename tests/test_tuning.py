@@ -139,3 +139,9 @@ def test_split_sides_nest_when_validation_is_added(spark):
                      split_side(F.col("ID"), validation_threshold=3221225472 + 2 ** 29).alias("b"))
     assert both.where("a = 'train' and b != 'train'").count() == 0
     assert both.where("a = 'test' and b = 'train'").count() == 0
+
+
+def test_fits_of_large_tables_take_larger_tasks_before_more():
+    from tabstudy.plans.study import fit_tasks
+    rows = (0, 100_000, 100_001, 4_800_000, 9_000_000, 52_000_000, 10**9)
+    assert [fit_tasks(n) for n in rows] == [1, 1, 2, 48, 48, 52, 1000]
