@@ -17,6 +17,16 @@ def test_yearly_backtest_learns_from_all_earlier_years(spark, small_dir):
     assert rows[-1].n_train + rows[-1].n_test == Q.complete_cases(spark, small_dir).count()
 
 
+def _is_sent_to_all_tasks(rows) -> bool:
+    """Whether the plan of ``rows`` sends one side of a join to every task."""
+    return "Broadcast" in rows._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_text_vectors_of_all_reports_are_not_sent_to_every_task(spark, small_dir):
+    rows = Q.text_feature_variant(spark, small_dir)
+    assert not _is_sent_to_all_tasks(rows) and rows.count() == Q.clean_table(spark, small_dir).count()
+
+
 def test_class_report_agrees_with_the_trial_table(spark, small_dir):
     s = Study(spark, small_dir)
     report = trust.severity_classes(s, ["decision_tree"]).collect()
