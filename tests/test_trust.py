@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tabstudy.operators.versions import merge_report_redeliveries, report_history
 from tabstudy.plans import queries as Q, trust
-from tabstudy.plans.study import Study
+from tabstudy.plans.study import TEXT_FEATURES, Study
 from tabstudy.sources import landed_csv, tables
 
 
@@ -27,6 +27,10 @@ def test_text_vectors_of_all_reports_are_not_sent_to_every_task(spark, small_dir
     assert not _is_sent_to_all_tasks(rows) and rows.count() == Q.clean_table(spark, small_dir).count()
 
 
+def test_text_features_are_not_sent_to_every_task(spark, small_dir):
+    assert not _is_sent_to_all_tasks(Study(spark, small_dir).model_rows(["Start_Lat", *TEXT_FEATURES]))
+
+
 def test_class_report_agrees_with_the_trial_table(spark, small_dir):
     s = Study(spark, small_dir)
     report = trust.severity_classes(s, ["decision_tree"]).collect()
