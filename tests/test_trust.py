@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tabstudy.operators.versions import merge_report_redeliveries, report_history
 from tabstudy.plans import queries as Q, trust
-from tabstudy.plans.study import TEXT_FEATURES, Study
+from tabstudy.plans.study import TEXT_FEATURES, TEXT_VECTORS, Study
 from tabstudy.sources import landed_csv, tables
 
 
@@ -22,15 +22,27 @@ def _is_sent_to_all_tasks(rows) -> bool:
     return "Broadcast" in rows._jdf.queryExecution().sparkPlan().toString()
 
 
-def test_text_vectors_of_all_reports_are_not_sent_to_every_task(spark, small_dir):
+@pytest.fixture()
+def text_vectors(monkeypatch):
+    """Made-up vectors for every report's texts, since learning real ones takes long."""
+    zeros = [F.array(*[F.lit(0.0)] * size).alias(name) for name, size in TEXT_VECTORS.items()]
+    monkeypatch.setattr(Study, "text_vectors", property(lambda s: s.clean().select("ID", *zeros)))
+
+
+def test_text_vectors_of_all_reports_are_not_sent_to_every_task(spark, small_dir, text_vectors):
     rows = Q.text_feature_variant(spark, small_dir)
     assert not _is_sent_to_all_tasks(rows) and rows.count() == Q.clean_table(spark, small_dir).count()
 
 
-def test_text_features_are_not_sent_to_every_task(spark, small_dir):
+def test_text_features_are_not_sent_to_every_task(spark, small_dir, text_vectors):
     assert not _is_sent_to_all_tasks(Study(spark, small_dir).model_rows(["Start_Lat", *TEXT_FEATURES]))
 
 
+def test_years_of_all_reports_are_not_sent_to_every_task(spark, small_dir):
+    s = Study(spark, small_dir)
+    assert not _is_sent_to_all_tasks(trust.with_years(s, s.model_rows(["Start_Lat"])))
+
+
 def test_class_report_agrees_with_the_trial_table(spark, small_dir):
     s = Study(spark, small_dir)
     report = trust.severity_classes(s, ["decision_tree"]).collect()
