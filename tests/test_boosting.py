@@ -20,6 +20,19 @@ def test_passes_over_many_tasks_and_inside_one_grow_the_same_trees(spark, monkey
         assert np.allclose(a.value, b.value, atol=1e-5)
 
 
+def test_small_batches_of_a_task_are_summed_as_one_block_and_nothing_stays_cached(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 0)
+    data, held = separable_rows(spark, n=400).coalesce(1), len(spark.sparkContext._jsc.getPersistentRDDs())
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    try:
+        model = BoostedTrees(2, 3).fit(data)
+        assert BoostedTrees()._blocks(data, model).count() == 1
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == held
+
+
 def test_more_rounds_fit_the_training_rows_better(spark):
     data = separable_rows(spark, n=400)
     model = BoostedTrees(4, 20, (0.3,)).fit(data)
