@@ -139,6 +139,9 @@ def _code(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
                         *(pa.ListArray.from_arrays(pa.array(first), x) for x in (
                             coded.dictionary.filter(pa.array(real)), pa.array(codes[real]), pa.array(counts[real])))],
                         names=["codes", "lang", "words", "word_codes", "word_counts"])
+                    del texts, words, coded, places, distinct, codes, text, blobs
+                    # Python workers outlive their task; what they keep is missing in the steps after it.
+                    pa.default_memory_pool().release_unused()
 
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang")
     return docs.select(lang, F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).mapInArrow(run, CODE_SCHEMA)
@@ -170,6 +173,7 @@ def _count(texts: DataFrame, tries: list[Broadcast], length: int) -> DataFrame:
                 _, first, n = np.unique(accepted[at] * before + accepted[at + 1], return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays([*(pa.array(codes[at[first] + k]) for k in range(length)), pa.array(n)],
                                                  names=[*columns, "n"])
+            pa.default_memory_pool().release_unused()
 
     columns = [f"w{k}" for k in range(1, length + 1)]
     found = texts.select("codes").mapInArrow(run, ", ".join(f"{c} long" for c in [*columns, "n"]))
