@@ -158,8 +158,11 @@ def _tries(phrases: DataFrame) -> list[Broadcast]:
     return tries
 
 
-def _count(texts: DataFrame, tries: list[Broadcast], length: int) -> DataFrame:
-    """``w1, w2, ..., n``: how often each phrase of ``length`` words occurs, if both its halves are in the tries."""
+def _count(texts: DataFrame, tries: list[Broadcast], min_count: int) -> DataFrame:
+    """``phrase, n`` of the phrases that occur ``min_count`` times and have both their halves in the tries.
+
+    Until they are counted, phrases are pairs of their halves' numbers, which take far less room than words.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(0, batch.num_rows, DOCS_PER_WALK):
@@ -170,14 +173,26 @@ def _count(texts: DataFrame, tries: list[Broadcast], length: int) -> DataFrame:
                     accepted[found >= 0] = found[found >= 0] + before
                     before += len(trie.value.phrases)
                 at = np.flatnonzero((accepted[:-1] >= 0) & (accepted[1:] >= 0))
-                _, first, n = np.unique(accepted[at] * before + accepted[at + 1], return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([*(pa.array(codes[at[first] + k]) for k in range(length)), pa.array(n)],
-                                                 names=[*columns, "n"])
+                halves, n = np.unique(accepted[at] * before + accepted[at + 1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(halves), pa.array(n)], names=["halves", "n"])
             pa.default_memory_pool().release_unused()
 
-    columns = [f"w{k}" for k in range(1, length + 1)]
-    found = texts.select("codes").mapInArrow(run, ", ".join(f"{c} long" for c in [*columns, "n"]))
-    return found.groupBy(*columns).agg(F.sum("n").alias("n")).select(F.array(*columns).alias("phrase"), "n")
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = np.cumsum([0, *(len(trie.value.phrases) for trie in tries)])
+        for batch in filter(len, batches):
+            first, second = np.divmod(batch.column(0).to_numpy(), ends[-1])
+            words = np.empty((len(first), tries[0].value.length + 1), np.int64)
+            for trie, start, end in zip(tries, ends, ends[1:]):
+                here = (first >= start) & (first < end)
+                words[here, :-1] = trie.value.phrases[first[here] - start]
+                here = (second >= start) & (second < end)
+                words[here, -1] = trie.value.phrases[second[here] - start, -1]
+            offsets = pa.array(np.arange(len(words) + 1, dtype=np.int32) * words.shape[1])
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(words.ravel())), batch.column(1)],
+                                             names=["phrase", "n"])
+
+    found = texts.select("codes").mapInArrow(run, "halves long, n long").groupBy("halves").agg(F.sum("n").alias("n"))
+    return found.where(F.col("n") >= min_count).mapInArrow(name, "phrase array<long>, n long")
 
 
 def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, top: int = 2000, absorb_percent: int = 100,
@@ -200,9 +215,8 @@ def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, top:
         raise ValueError("two words have the same 64-bit code")
     frequent = words.where(F.col("n") >= min_count)
     levels = [frequent.select(F.array("code").alias("phrase"), "n")]
-    for length in range(2, max_words + 1):
-        found = _count(texts, _tries(levels[-1]), length).where(F.col("n") >= min_count)
-        levels.append(settle(found, "phrases"))
+    for _ in range(2, max_words + 1):
+        levels.append(settle(_count(texts, _tries(levels[-1]), min_count), "phrases"))
     phrases = reduce(DataFrame.union, levels[1:])
     return _rank(phrases, frequent, words.groupBy("lang").agg(F.sum("n").alias("n")), top, absorb_percent)
 
