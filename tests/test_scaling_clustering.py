@@ -83,6 +83,18 @@ def test_elbow_costs_are_those_of_the_final_centres(spark):
     assert costs[3] < costs[2]
 
 
+def test_elbow_moves_the_centres_of_every_k_in_shared_passes(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    df = spark.createDataFrame([([float(x) for x in rng.normal(i % 7 * 2, 1, 3)],) for i in range(700)], "x array<double>").repartition(3)
+    passes, one_pass = [], clustering._pass
+    monkeypatch.setattr(clustering, "_pass", lambda blocks, centres, last=False: passes.append(list(centres)) or one_pass(blocks, centres, last))
+    costs = {r.k: r.wcss for r in clustering.elbow(spark, df, "x", ks=(2, 5, 9)).collect()}
+    assert len(passes) <= 21 and passes[0] == passes[-1] == [2, 5, 9]
+    for k, cost in costs.items():
+        alone = clustering.kmeans_assign(df, "x", k, keep=()).first().wcss
+        assert cost == pytest.approx(alone)
+
+
 def test_clustering_tasks_grow_in_number_not_in_size(spark, small_dir, scratch, monkeypatch):
     from tabstudy.plans import study
     rows = study.Study(spark, small_dir, out_dir=scratch).cluster_rows()
