@@ -145,3 +145,14 @@ def test_fits_of_large_tables_take_larger_tasks_before_more():
     from tabstudy.plans.study import fit_tasks
     rows = (0, 100_000, 100_001, 4_800_000, 9_000_000, 52_000_000, 10**9)
     assert [fit_tasks(n) for n in rows] == [1, 1, 2, 48, 48, 52, 1000]
+
+
+def test_one_walk_through_the_deepest_forest_gives_the_classes_of_all_depths(spark):
+    data, depths = separable_rows(spark), (1, 3, 5)
+    unit, = tuning.nested_units("random_forest", [{"max_depth": d, "min_instances_per_node": 2} for d in depths])
+    models = unit.fit(data.where("split = 'train'"))
+    assert [v.shape[1:] for v in models.votes] == [(3, 4)] * 20
+    found = {tuple(r)[:4]: r.n for r in unit.score(models, data).groupBy("trial", "split", "label", "prediction").agg(F.sum("n").alias("n")).collect()}
+    for trial, depth in enumerate(depths):
+        alone = models[depth].transform(data).groupBy("split", "label", "prediction").count().collect()
+        assert {k[1:]: n for k, n in found.items() if k[0] == trial} == {tuple(r)[:3]: r["count"] for r in alone}
